@@ -425,3 +425,77 @@ def patient_activity_from_pages(spark: SparkSession, tables_dir: str) -> DataFra
     latest = {t: history.latest_per_key(flatten.bronze_records(pages, t)) for t in RESOURCE_TYPES}
     dim = latest["Patient"].withColumnRenamed("resource_id", "patient_id")
     return marts.patient_summary(dim, latest["Encounter"], latest["Observation"], latest["Condition"])
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def _latest_run(pages: DataFrame) -> str:
+    return pages.agg(F.max("run_id").alias("r")).first()["r"]
+
+
+def _prior(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {t: replayed_history(spark, tables_dir, t) for t in RESOURCE_TYPES}
+
+
+def ingest_resource_run(
+    spark: SparkSession, tables_dir: str, resource_type: str = "Observation", run_id: str | None = None
+) -> DataFrame:
+    """Ingest one search (by default the latest run's Observation search) on
+    top of the history replayed from the earlier Bronze rows."""
+    from clinlake.plans.ingest import STEP_COLUMNS, seed_history
+    from clinlake.plans.ingest import ingest_resource_run as ingest
+
+    pages = read_pages(spark, tables_dir)
+    run_id = run_id or _latest_run(pages)
+    lake = lakehouse_for(spark)
+    state = seed_history(spark, lake, resource_type, replayed_history(spark, tables_dir, resource_type))
+    record, new_state = ingest(spark, lake, pages, resource_type, run_id, state)
+    from clinlake.plans.ingest import append_step_log, step_log_line
+
+    append_step_log(spark, lake, step_log_line(resource_type, record))
+    return spark.createDataFrame(
+        [tuple(record[c] for c in STEP_COLUMNS)],
+        "resource string, run_id string, raw_pages long, raw_entries long, bronze_rows long, "
+        "silver_current_rows long, silver_history_rows long",
+    )
+
+
+def run_all_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed run in order, four types each, Gold after each run."""
+    from clinlake.plans.runner import run_all_resources as run_all
+
+    return run_all(spark, lakehouse_for(spark), read_pages(spark, tables_dir), _prior(spark, tables_dir))
+
+
+def restart_after_stop(spark: SparkSession, tables_dir: str, stop_after: int | None = None) -> DataFrame:
+    """Stop the ordered run after ``stop_after`` steps (default: half of
+    them), start it again on the same lakehouse, and return its steps."""
+    from clinlake.plans.runner import StopRequested, plan_steps
+    from clinlake.plans.runner import run_all_resources as run_all
+
+    pages = read_pages(spark, tables_dir)
+    lake = lakehouse_for(spark)
+    prior = _prior(spark, tables_dir)
+    if stop_after is None:
+        stop_after = max(1, len(plan_steps(pages)) // 2)
+    try:
+        run_all(spark, lake, pages, prior, stop_after=stop_after)
+    except StopRequested:
+        pass
+    return run_all(spark, lake, pages, prior)
+
+
+def run_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every landed run on a lakehouse whose ingestion log already holds
+    the earlier log lines, then return the latest-run summary."""
+    from clinlake.plans.runner import run_all_resources as run_all
+    from clinlake.sources.tables import table_replace
+
+    lake = lakehouse_for(spark)
+    earlier = read_run_log_lines(spark, tables_dir).filter(F.col("log_file").endswith("ingestion_log.jsonl"))
+    table_replace(earlier.select(F.lit("ingestion_log.jsonl").alias("log_file"), "line_no", "line"), lake.ingestion_log)
+    run_all(spark, lake, read_pages(spark, tables_dir), _prior(spark, tables_dir))
+    summary = spark.read.parquet(lake.last_run)
+    j = summary.select(F.from_json("line", "resource string, run_id string, raw_pages long, raw_entries long, bronze struct<rows:long>").alias("j"))
+    return j.select("j.resource", "j.run_id", "j.raw_pages", "j.raw_entries", F.col("j.bronze.rows").alias("bronze_rows"))
