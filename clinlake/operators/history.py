@@ -251,10 +251,15 @@ def scd2_replay(
     versions = kept.withColumn("_prev_hash", F.lag("version_hash").over(by_key)).filter(
         F.col("_prev_hash").isNull() | (F.col("_prev_hash") != F.col("version_hash"))
     )
-    opened = versions.withColumn("effective_from", F.col("_bi")).withColumn(
-        "effective_to", F.lead("_bi").over(by_key)
+    opened = versions.withColumns(
+        {
+            "effective_from": F.col("_bi"),
+            "effective_to": F.lead("_bi").over(by_key),
+            # the last version of a key is current, even if times are unreadable
+            "is_current": F.lead(F.lit(1)).over(by_key).isNull(),
+        }
     )
-    out = opened.withColumn("is_current", F.col("effective_to").isNull())
+    out = opened
     return out.select(*per_batch.columns, *HISTORY_COLUMNS)
 
 

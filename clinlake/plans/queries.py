@@ -499,3 +499,39 @@ def run_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = spark.read.parquet(lake.last_run)
     j = summary.select(F.from_json("line", "resource string, run_id string, raw_pages long, raw_entries long, bronze struct<rows:long>").alias("j"))
     return j.select("j.resource", "j.run_id", "j.raw_pages", "j.raw_entries", F.col("j.bronze.rows").alias("bronze_rows"))
+
+
+def silver_refresh(
+    spark: SparkSession, tables_dir: str, resource_type: str = "Patient", as_of: datetime | None = None
+) -> DataFrame:
+    """Rebuild Silver of one type from all of its Bronze rows."""
+    from clinlake.plans.silver import silver_refresh as refresh
+
+    bronze = read_bronze(spark, tables_dir, resource_type)
+    return refresh(spark, lakehouse_for(spark), bronze, resource_type, _as_of(bronze, as_of))
+
+
+def raw_json_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every distinct JSON page as one envelope file."""
+    from clinlake.sources.landing import raw_json_landing as land
+
+    landed = land(read_pages(spark, tables_dir), lakehouse_for(spark).raw)
+    return landed.select("resource_dir", "year", "month", "day", "file_name", "run_id", "page_no")
+
+
+def raw_xml_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every distinct XML page verbatim."""
+    from clinlake.sources.landing import raw_xml_landing as land
+
+    landed = land(read_pages(spark, tables_dir), lakehouse_for(spark).raw)
+    return landed.select("page_path", "run_id", "resource", "byte_length")
+
+
+def paged_search_source(spark: SparkSession, tables_dir: str, max_pages: int | None = None) -> DataFrame:
+    """Read every recorded search page by page through the search source,
+    following next links from each search's first URL, one task per search.
+    The recorded pages table stands in for the server."""
+    from clinlake.sources.paged_search import first_pages, read_searches
+
+    searches = [r.asDict() for r in first_pages(read_pages(spark, tables_dir)).collect()]
+    return read_searches(spark, searches, recorded=f"{tables_dir}/search_pages.parquet", max_pages=max_pages)

@@ -101,8 +101,9 @@ _w AS (SELECT _h.*,
 _k AS (SELECT * FROM _w WHERE NOT (_seen > 0 AND _pm IS NOT NULL AND (_ui IS NULL OR _ui < _pm))),
 _v AS (SELECT _k.*, lag(version_hash) OVER (PARTITION BY resource_id ORDER BY {order}) AS _ph FROM _k),
 _o AS (SELECT * FROM _v WHERE _ph IS NULL OR _ph <> version_hash),
-_e AS (SELECT _o.*, lead(_bi) OVER (PARTITION BY resource_id ORDER BY {order}) AS _next FROM _o)
-SELECT {cols}, version_hash, _bi AS effective_from, _next AS effective_to, _next IS NULL AS is_current FROM _e
+_e AS (SELECT _o.*, lead(_bi) OVER (PARTITION BY resource_id ORDER BY {order}) AS _next,
+              lead(1) OVER (PARTITION BY resource_id ORDER BY {order}) IS NULL AS _last FROM _o)
+SELECT {cols}, version_hash, _bi AS effective_from, _next AS effective_to, _last AS is_current FROM _e
 )"""
 
 

@@ -59,3 +59,19 @@ def read_appended(spark: SparkSession, path: str, schema: StructType | None = No
         *[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields],
         *extra,
     )
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table written by ``table_replace``: partition folders
+    (``col=value``) give their column back.  A missing table is empty."""
+    from pyspark.sql import functions as F
+
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+    return df.select(
+        *[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
