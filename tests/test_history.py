@@ -1,7 +1,6 @@
 import datetime
 import random
 
-from pyspark.sql import functions as F
 
 from clinlake.operators import history
 

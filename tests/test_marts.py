@@ -1,4 +1,3 @@
-import datetime
 
 from clinlake.operators import audit, history, marts
 from clinlake.schemas import silver_schema
