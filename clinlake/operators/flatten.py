@@ -149,8 +149,10 @@ def flatten_resources(entries: DataFrame, resource_type: str, keep: tuple[str, .
 
 
 def flatten_pages(pages: DataFrame, resource_type: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Flatten every entry of the distinct JSON pages searched as the type."""
-    return flatten_resources(bundle_entries(pages), resource_type, keep)
+    """Flatten every entry of the distinct JSON pages searched as the type.
+    Pages of other searches are dropped before deduplication, so only this
+    type's pages are shuffled."""
+    return flatten_resources(bundle_entries(pages.filter(F.col("resource") == check_type(resource_type))), resource_type, keep)
 
 
 def search_lineage(pages: DataFrame, extraction: Column | None = None, saved: Column | None = None) -> DataFrame:

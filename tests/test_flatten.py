@@ -135,3 +135,27 @@ def test_unknown_type_is_rejected(spark):
     p = pages_frame(spark, [page(RUN, "Observation", 0, [])])
     with pytest.raises(ValueError):
         flatten.bronze_records(p, "Medication")
+
+
+@pytest.mark.parametrize("resource_type", ["Patient", "Encounter", "Observation", "Condition"])
+def test_flattening_bronze_resource_text_gives_its_columns(spark, data_dir, resource_type):
+    """Each Bronze row keeps the resource as received next to the columns
+    flattened from it; flattening that text again must give the same columns."""
+    import os
+
+    from clinlake.plans.lakehouse import read_bronze
+    from clinlake.schemas import FLAT_COLUMNS
+
+    cols = FLAT_COLUMNS[resource_type]
+    bronze = read_bronze(spark, os.path.join(data_dir, "sf0.01"), resource_type).filter(
+        F.get_json_object("raw_json", "$.resourceType") == resource_type
+    )
+    entries = bronze.select(
+        F.lit(resource_type).alias("resource"), F.col("raw_json").alias("resource_json"), *[F.col(c).alias(f"orig_{c}") for c in cols]
+    )
+    flat = flatten.flatten_resources(entries, resource_type, keep=tuple(f"orig_{c}" for c in cols))
+    assert flat.count() == bronze.count() > 0
+    differs = F.lit(False)
+    for c in cols:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"orig_{c}"))
+    assert flat.filter(differs).count() == 0
