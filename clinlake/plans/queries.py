@@ -272,24 +272,33 @@ def _currents(spark: SparkSession, tables_dir: str, types=RESOURCE_TYPES) -> dic
     return {t: current_silver(spark, tables_dir, t) for t in types}
 
 
+def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Overwrite the Gold table ``name`` with ``df`` and read it back."""
+    from clinlake.sources.tables import table_replace, table_scan
+
+    path = lakehouse_for(spark).gold(name)
+    table_replace(df, path)
+    return table_scan(spark, path, df.schema)
+
+
 def dim_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.dim_patient(current_silver(spark, tables_dir, "Patient"))
+    return _published(spark, marts.dim_patient(current_silver(spark, tables_dir, "Patient")), "dim_patient")
 
 
 def dim_condition_code(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.dim_condition_code(current_silver(spark, tables_dir, "Condition"))
+    return _published(spark, marts.dim_condition_code(current_silver(spark, tables_dir, "Condition")), "dim_condition_code")
 
 
 def fact_encounter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.fact_encounter(current_silver(spark, tables_dir, "Encounter"))
+    return _published(spark, marts.fact_encounter(current_silver(spark, tables_dir, "Encounter")), "fact_encounter")
 
 
 def fact_observation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.fact_observation(current_silver(spark, tables_dir, "Observation"))
+    return _published(spark, marts.fact_observation(current_silver(spark, tables_dir, "Observation")), "fact_observation")
 
 
 def fact_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.fact_condition(current_silver(spark, tables_dir, "Condition"))
+    return _published(spark, marts.fact_condition(current_silver(spark, tables_dir, "Condition")), "fact_condition")
 
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,23 +323,29 @@ def patient_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def _dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.dim_patient(current_silver(spark, tables_dir, "Patient"))
+
+
 def encounters_by_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.encounters_by_patient(dim_patient(spark, tables_dir), fact_encounter(spark, tables_dir))
+    encounters = marts.fact_encounter(current_silver(spark, tables_dir, "Encounter"))
+    return marts.encounters_by_patient(_dim(spark, tables_dir), encounters)
 
 
 def conditions_by_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.conditions_by_patient(dim_patient(spark, tables_dir), fact_condition(spark, tables_dir))
+    conditions = marts.fact_condition(current_silver(spark, tables_dir, "Condition"))
+    return marts.conditions_by_patient(_dim(spark, tables_dir), conditions)
 
 
 def observations_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.observations_numeric(fact_observation(spark, tables_dir))
+    return marts.observations_numeric(marts.fact_observation(current_silver(spark, tables_dir, "Observation")))
 
 
 def star_navigation(spark: SparkSession, tables_dir: str) -> DataFrame:
     cond = current_silver(spark, tables_dir, "Condition")
     return marts.star_navigation(
-        fact_encounter(spark, tables_dir),
-        fact_observation(spark, tables_dir),
+        marts.fact_encounter(current_silver(spark, tables_dir, "Encounter")),
+        marts.fact_observation(current_silver(spark, tables_dir, "Observation")),
         cond,
         marts.dim_condition_code(cond),
     )
@@ -381,7 +396,7 @@ def summary_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFr
 
 
 def distinct_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.distinct_patients(dim_patient(spark, tables_dir))
+    return audit.distinct_patients(_dim(spark, tables_dir))
 
 
 def distinct_patients_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
