@@ -230,3 +230,54 @@ def star_navigation(
     facts = with_code.unionByName(obs)
     out = _lookup_left(facts, enc, "encounter_id")
     return out.select("fact", "fact_id", "encounter_id", "encounter_status", "condition_code_sk")
+
+
+def observation_code_summary(observations: DataFrame) -> DataFrame:
+    """Per observation code, display and unit: how many observations and
+    patients, and the count, minimum, mean and maximum of the values that read
+    as numbers.  One grouped aggregation, combined per partition first."""
+    rows = observations.select(
+        "code",
+        "code_display",
+        "value_unit",
+        "patient_id",
+        F.when(F.col("value_type") == "Quantity", decimal_value(F.col("value"))).alias("v"),
+    )
+    return rows.groupBy("code", "code_display", "value_unit").agg(
+        F.count(F.lit(1)).cast("long").alias("observations"),
+        F.count_distinct("patient_id").cast("long").alias("patients"),
+        F.count("v").cast("long").alias("numeric_values"),
+        F.min("v").alias("min_value"),
+        F.avg("v").alias("mean_value"),
+        F.max("v").alias("max_value"),
+    )
+
+
+def latest_observation_per_patient_code(observations: DataFrame) -> DataFrame:
+    """For each (patient, code), the observation with the latest effective
+    time (read as an instant; unreadable times lose), ties broken by the
+    greater observation id.  A grouped max of a struct, so a patient with a
+    large share of observations is reduced per partition before the shuffle."""
+    from clinlake.functions.text import parse_instant
+
+    keyed = observations.filter(F.col("patient_id").isNotNull() & F.col("code").isNotNull())
+    best = F.max(
+        F.struct(
+            parse_instant("effective_datetime").alias("t"),
+            F.col("observation_id").alias("id"),
+            F.col("effective_datetime").alias("effective_datetime"),
+            F.col("value").alias("value"),
+            F.col("value_unit").alias("value_unit"),
+            F.col("value_type").alias("value_type"),
+        )
+    ).alias("b")
+    g = keyed.groupBy("patient_id", "code").agg(best)
+    return g.select(
+        "patient_id",
+        "code",
+        F.col("b.id").alias("observation_id"),
+        F.col("b.effective_datetime").alias("effective_datetime"),
+        F.col("b.value").alias("value"),
+        F.col("b.value_unit").alias("value_unit"),
+        F.col("b.value_type").alias("value_type"),
+    )

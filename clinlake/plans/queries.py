@@ -550,3 +550,16 @@ def paged_search_source(spark: SparkSession, tables_dir: str, max_pages: int | N
 
     searches = [r.asDict() for r in first_pages(read_pages(spark, tables_dir)).collect()]
     return read_searches(spark, searches, recorded=f"{tables_dir}/search_pages.parquet", max_pages=max_pages)
+
+
+def observation_code_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code and unit: observations, patients and numeric value statistics
+    over the current observations."""
+    return marts.observation_code_summary(marts.fact_observation(current_silver(spark, tables_dir, "Observation")))
+
+
+def latest_observation_per_patient_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's most recent current observation of every code."""
+    return marts.latest_observation_per_patient_code(
+        marts.fact_observation(current_silver(spark, tables_dir, "Observation"))
+    )
