@@ -159,6 +159,7 @@ def scd2_merge(
     key: str = KEY,
     hash_col: str = "version_hash",
     exclude: Iterable[str] = HASH_EXCLUDE,
+    check_unique: bool = True,
 ) -> DataFrame:
     """Merge a batch (at most one row per key) into type 2 history.
 
@@ -167,8 +168,14 @@ def scd2_merge(
     rows and keys absent from the batch stay as they are (no deletes), and a
     hash supplied with the batch is used as is.  Only current rows meet the
     batch in the join; closed history passes through untouched.  A batch
-    column the history lacks is added, null in earlier rows."""
+    column the history lacks is added, null in earlier rows.  A batch with a
+    repeated key is rejected (``check_unique``; callers that already reduced
+    the batch with ``latest_per_key`` may skip the check)."""
     ts = _ts(as_of)
+    if check_unique:
+        repeated = batch.groupBy(key).count().filter(F.col("count") > 1).limit(1).collect()
+        if repeated:
+            raise ValueError(f"batch holds more than one row for {key} {repeated[0][key]!r}; reduce it with latest_per_key first")
     if hash_col not in batch.columns:
         batch = with_version_hash(batch, exclude)
     history = scd2_adopt_table(history, ts)

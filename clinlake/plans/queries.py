@@ -10,6 +10,7 @@ tables write them to the lakehouse of ``lakehouse_for``.
 
 from __future__ import annotations
 
+import functools
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,23 +31,40 @@ from clinlake.plans.lakehouse import (
     read_run_log_lines,
 )
 from clinlake.schemas import RESOURCE_TYPES
+from clinlake.session import configure
 from clinlake.sources import pages as page_ops
 from clinlake.sources.runlog import ingestion_runs_table as load_ingestion_runs
 
 EPOCH = datetime(1970, 1, 1)
 
 
+def report(fn):
+    """Mark a function of (spark, tables_dir) as a report: it first applies
+    the session settings the lakehouse relies on (UTC session time zone,
+    dynamic partition overwrite), so text times read the same on any
+    session."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, tables_dir: str, *args, **kwargs) -> DataFrame:
+        configure(spark)
+        return fn(spark, tables_dir, *args, **kwargs)
+
+    return run
+
+
 def _as_of(df: DataFrame, as_of: datetime | None):
     """The given instant, else the newest extraction time of ``df``."""
     return as_of if as_of is not None else latest_instant_col(df)
 
 
+@report
 def current_silver(spark: SparkSession, tables_dir: str, resource_type: str, as_of: datetime | None = None) -> DataFrame:
     """Current Silver rows of a type: the first versions of its Bronze rows."""
     bronze = read_bronze(spark, tables_dir, resource_type)
     return history.scd2_initial_load(bronze, _as_of(bronze, as_of))
 
 
+@report
 def replayed_history(spark: SparkSession, tables_dir: str, resource_type: str) -> DataFrame:
     """Full history of a type from merging its Bronze runs in run order."""
     return history.scd2_replay(read_bronze(spark, tables_dir, resource_type))
@@ -67,12 +85,14 @@ def _parsed_entries(spark: SparkSession, tables_dir: str, types: tuple[str, ...]
     return parsed
 
 
+@report
 def bundle_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _entries(spark, tables_dir).select(
         "page_path", "run_id", "resource", "page_no", "entry_no", "stated_type", "resource_id", "entry"
     )
 
 
+@report
 def nested_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = _entries(spark, tables_dir)
     j = "resource_json"
@@ -85,12 +105,14 @@ def nested_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@report
 def codeable_concept(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _parsed_entries(spark, tables_dir, ("Observation", "Condition"))
     system, code, display = fhir.codeable_concept(F.col("r.code"))
     return p.select(F.col("r.id").alias("resource_id"), system.alias("system"), code.alias("code"), display.alias("display"))
 
 
+@report
 def first_coding_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _parsed_entries(spark, tables_dir, ("Condition",))
     return p.select(
@@ -100,6 +122,7 @@ def first_coding_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@report
 def human_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _parsed_entries(spark, tables_dir, ("Patient",))
     given, family, full = fhir.human_name(fhir.first(F.col("r.name")))
@@ -108,12 +131,14 @@ def human_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@report
 def observation_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _parsed_entries(spark, tables_dir, ("Observation",))
     value, unit, kind = fhir.observation_value(F.col("r"), F.col("k"))
     return p.select(F.col("r.id").alias("resource_id"), value.alias("value"), unit.alias("value_unit"), kind.alias("value_type"))
 
 
+@report
 def choice_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _parsed_entries(spark, tables_dir, ("Observation", "Condition"))
     is_obs = F.col("r.resourceType") == "Observation"
@@ -123,6 +148,7 @@ def choice_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return p.select(F.col("r.id").alias("resource_id"), F.col("r.resourceType").alias("resource_type"), when.alias("when"))
 
 
+@report
 def reference_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     from clinlake.functions.text import reference_id as ref_id
 
@@ -139,35 +165,43 @@ def _flatten(spark: SparkSession, tables_dir: str, resource_type: str) -> DataFr
     return flatten.flatten_pages(read_pages(spark, tables_dir), resource_type)
 
 
+@report
 def flatten_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _flatten(spark, tables_dir, "Patient")
 
 
+@report
 def flatten_encounter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _flatten(spark, tables_dir, "Encounter")
 
 
+@report
 def flatten_observation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _flatten(spark, tables_dir, "Observation")
 
 
+@report
 def flatten_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _flatten(spark, tables_dir, "Condition")
 
 
+@report
 def bronze_records(spark: SparkSession, tables_dir: str, resource_type: str = "Observation", run_id: str | None = None) -> DataFrame:
     """Bronze rows of every search of the type (or of one run)."""
     return flatten.bronze_records(read_pages(spark, tables_dir), resource_type, run_id)
 
 
+@report
 def lineage_columns(spark: SparkSession, tables_dir: str, resource_type: str = "Observation", run_id: str | None = None) -> DataFrame:
     return flatten.lineage_columns(read_pages(spark, tables_dir), resource_type, run_id)
 
 
+@report
 def request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_ops.request_summary(read_pages(spark, tables_dir))
 
 
+@report
 def page_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_ops.page_manifest(read_pages(spark, tables_dir))
 
@@ -175,32 +209,39 @@ def page_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- silver
 
 
+@report
 def drop_missing_keys(spark: SparkSession, tables_dir: str, resource_type: str = "Patient") -> DataFrame:
     return history.drop_missing_keys(read_bronze(spark, tables_dir, resource_type))
 
 
+@report
 def trim_strings(spark: SparkSession, tables_dir: str, resource_type: str = "Observation") -> DataFrame:
     return history.trim_strings(read_bronze(spark, tables_dir, resource_type))
 
 
+@report
 def latest_per_key(spark: SparkSession, tables_dir: str, resource_type: str = "Patient") -> DataFrame:
     return history.latest_per_key(read_bronze(spark, tables_dir, resource_type))
 
 
+@report
 def version_hash(spark: SparkSession, tables_dir: str, resource_type: str = "Patient") -> DataFrame:
     t = history.trim_strings(read_bronze(spark, tables_dir, resource_type))
     return t.select("resource_id", "extraction_timestamp", digest_hash(t).alias("version_hash"))
 
 
+@report
 def version_hash_concat(spark: SparkSession, tables_dir: str, resource_type: str = "Patient") -> DataFrame:
     b = read_bronze(spark, tables_dir, resource_type)
     return b.select("resource_id", "extraction_timestamp", digest_concat(b).alias("version_hash"))
 
 
+@report
 def scd2_initial_load(spark: SparkSession, tables_dir: str, resource_type: str = "Encounter", as_of: datetime | None = None) -> DataFrame:
     return current_silver(spark, tables_dir, resource_type, as_of)
 
 
+@report
 def scd2_adopt_table(spark: SparkSession, tables_dir: str, resource_type: str = "Patient", as_of: datetime | None = None) -> DataFrame:
     bronze = read_bronze(spark, tables_dir, resource_type)
     return history.scd2_adopt_table(history.latest_per_key(bronze), _as_of(bronze, as_of))
@@ -219,6 +260,7 @@ def _split(spark: SparkSession, tables_dir: str, resource_type: str, cutoff: dat
     return history.scd2_initial_load(before, c), history.latest_per_key(after), c, after
 
 
+@report
 def scd2_changes(spark: SparkSession, tables_dir: str, resource_type: str = "Observation", cutoff: datetime | None = None) -> DataFrame:
     hist, batch, _, _ = _split(spark, tables_dir, resource_type, cutoff)
     return history.scd2_changes(hist, batch)
@@ -239,13 +281,15 @@ def scd2_merge(
         cut = c if isinstance(c, Column) else F.lit(c).cast("timestamp")
         saved = after.agg(F.max(parse_instant("saved_timestamp"))).scalar()
         as_of = F.when(saved > cut, saved).otherwise(cut + F.expr("INTERVAL 1 SECOND"))
-    return history.scd2_merge(hist, batch, as_of)
+    return history.scd2_merge(hist, batch, as_of, check_unique=False)
 
 
+@report
 def scd2_replay_runs(spark: SparkSession, tables_dir: str, resource_type: str = "Patient") -> DataFrame:
     return replayed_history(spark, tables_dir, resource_type)
 
 
+@report
 def current_snapshot(spark: SparkSession, tables_dir: str, resource_type: str = "Condition") -> DataFrame:
     """Current rows of the replayed history, written as a replaceable snapshot."""
     from clinlake.sources.tables import table_replace, table_scan
@@ -257,6 +301,7 @@ def current_snapshot(spark: SparkSession, tables_dir: str, resource_type: str =
     return table_scan(spark, path, snap.schema)
 
 
+@report
 def incremental_lookback(
     spark: SparkSession, tables_dir: str, resource_type: str = "Observation", as_of: datetime | None = None, days: int = 3
 ) -> DataFrame:
@@ -281,22 +326,27 @@ def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return table_scan(spark, path, df.schema)
 
 
+@report
 def dim_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(spark, marts.dim_patient(current_silver(spark, tables_dir, "Patient")), "dim_patient")
 
 
+@report
 def dim_condition_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(spark, marts.dim_condition_code(current_silver(spark, tables_dir, "Condition")), "dim_condition_code")
 
 
+@report
 def fact_encounter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(spark, marts.fact_encounter(current_silver(spark, tables_dir, "Encounter")), "fact_encounter")
 
 
+@report
 def fact_observation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(spark, marts.fact_observation(current_silver(spark, tables_dir, "Observation")), "fact_observation")
 
 
+@report
 def fact_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(spark, marts.fact_condition(current_silver(spark, tables_dir, "Condition")), "fact_condition")
 
@@ -311,6 +361,7 @@ def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@report
 def patient_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The patient summary, written as a table and registered as a view."""
     from clinlake.sources.tables import table_replace, table_scan
@@ -327,20 +378,24 @@ def _dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.dim_patient(current_silver(spark, tables_dir, "Patient"))
 
 
+@report
 def encounters_by_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
     encounters = marts.fact_encounter(current_silver(spark, tables_dir, "Encounter"))
     return marts.encounters_by_patient(_dim(spark, tables_dir), encounters)
 
 
+@report
 def conditions_by_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
     conditions = marts.fact_condition(current_silver(spark, tables_dir, "Condition"))
     return marts.conditions_by_patient(_dim(spark, tables_dir), conditions)
 
 
+@report
 def observations_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.observations_numeric(marts.fact_observation(current_silver(spark, tables_dir, "Observation")))
 
 
+@report
 def star_navigation(spark: SparkSession, tables_dir: str) -> DataFrame:
     cond = current_silver(spark, tables_dir, "Condition")
     return marts.star_navigation(
@@ -351,6 +406,7 @@ def star_navigation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@report
 def build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full Gold rebuild from the current Silver rows of the four tables."""
     c = _currents(spark, tables_dir)
@@ -366,6 +422,7 @@ def _gold_instant(spark: SparkSession, tables_dir: str) -> datetime:
     return latest_instant(times) or EPOCH
 
 
+@report
 def gold_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     built_at = _gold_instant(spark, tables_dir)
     counts = run_gold(spark, lakehouse_for(spark), _currents(spark, tables_dir), built_at=built_at)
@@ -375,42 +432,52 @@ def gold_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- audit
 
 
+@report
 def table_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.table_stats({f"bronze_{t.lower()}": read_bronze(spark, tables_dir, t) for t in RESOURCE_TYPES})
 
 
+@report
 def version_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.version_summary({t: replayed_history(spark, tables_dir, t) for t in RESOURCE_TYPES})
 
 
+@report
 def current_flag_counts(spark: SparkSession, tables_dir: str, resource_type: str = "Patient") -> DataFrame:
     return audit.current_flag_counts(replayed_history(spark, tables_dir, resource_type))
 
 
+@report
 def bronze_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.bronze_type_counts([read_bronze(spark, tables_dir, t) for t in RESOURCE_TYPES])
 
 
+@report
 def summary_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     return audit.summary_preview(_summary(spark, tables_dir), n)
 
 
+@report
 def distinct_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.distinct_patients(_dim(spark, tables_dir))
 
 
+@report
 def distinct_patients_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.distinct_patients_approx(read_bronze(spark, tables_dir, "Observation"))
 
 
+@report
 def activity_by_demographic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.activity_by_demographic(_summary(spark, tables_dir))
 
 
+@report
 def top_patients(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return audit.top_patients(_summary(spark, tables_dir), k)
 
 
+@report
 def ingestion_runs_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ingestion-runs table, overwritten on each load."""
     from clinlake.sources.tables import table_replace, table_scan
@@ -421,10 +488,12 @@ def ingestion_runs_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_scan(spark, path, runs.schema)
 
 
+@report
 def recent_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.recent_runs(load_ingestion_runs(read_run_log_lines(spark, tables_dir)))
 
 
+@report
 def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the run logs into the ingestion-runs table, then report versions
     per resource type over the replayed Silver histories."""
@@ -432,6 +501,7 @@ def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return version_summary(spark, tables_dir)
 
 
+@report
 def patient_activity_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From raw pages alone: flatten each type, keep the latest row per id,
     and count each current patient's encounters, observations and
@@ -453,6 +523,7 @@ def _prior(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {t: replayed_history(spark, tables_dir, t) for t in RESOURCE_TYPES}
 
 
+@report
 def ingest_resource_run(
     spark: SparkSession, tables_dir: str, resource_type: str = "Observation", run_id: str | None = None
 ) -> DataFrame:
@@ -476,6 +547,7 @@ def ingest_resource_run(
     )
 
 
+@report
 def run_all_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed run in order, four types each, Gold after each run."""
     from clinlake.plans.runner import run_all_resources as run_all
@@ -483,6 +555,7 @@ def run_all_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_all(spark, lakehouse_for(spark), read_pages(spark, tables_dir), _prior(spark, tables_dir))
 
 
+@report
 def restart_after_stop(spark: SparkSession, tables_dir: str, stop_after: int | None = None) -> DataFrame:
     """Stop the ordered run after ``stop_after`` steps (default: half of
     them), start it again on the same lakehouse, and return its steps."""
@@ -501,6 +574,7 @@ def restart_after_stop(spark: SparkSession, tables_dir: str, stop_after: int | N
     return run_all(spark, lake, pages, prior)
 
 
+@report
 def run_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every landed run on a lakehouse whose ingestion log already holds
     the earlier log lines, then return the latest-run summary."""
@@ -516,6 +590,7 @@ def run_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select("j.resource", "j.run_id", "j.raw_pages", "j.raw_entries", F.col("j.bronze.rows").alias("bronze_rows"))
 
 
+@report
 def silver_refresh(
     spark: SparkSession, tables_dir: str, resource_type: str = "Patient", as_of: datetime | None = None
 ) -> DataFrame:
@@ -526,6 +601,7 @@ def silver_refresh(
     return refresh(spark, lakehouse_for(spark), bronze, resource_type, _as_of(bronze, as_of))
 
 
+@report
 def raw_json_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every distinct JSON page as one envelope file."""
     from clinlake.sources.landing import raw_json_landing as land
@@ -534,6 +610,7 @@ def raw_json_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.select("resource_dir", "year", "month", "day", "file_name", "run_id", "page_no")
 
 
+@report
 def raw_xml_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every distinct XML page verbatim."""
     from clinlake.sources.landing import raw_xml_landing as land
@@ -542,6 +619,7 @@ def raw_xml_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.select("page_path", "run_id", "resource", "byte_length")
 
 
+@report
 def paged_search_source(spark: SparkSession, tables_dir: str, max_pages: int | None = None) -> DataFrame:
     """Read every recorded search page by page through the search source,
     following next links from each search's first URL, one task per search.
@@ -552,12 +630,14 @@ def paged_search_source(spark: SparkSession, tables_dir: str, max_pages: int | N
     return read_searches(spark, searches, recorded=f"{tables_dir}/search_pages.parquet", max_pages=max_pages)
 
 
+@report
 def observation_code_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per code and unit: observations, patients and numeric value statistics
     over the current observations."""
     return marts.observation_code_summary(marts.fact_observation(current_silver(spark, tables_dir, "Observation")))
 
 
+@report
 def latest_observation_per_patient_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each patient's most recent current observation of every code."""
     return marts.latest_observation_per_patient_code(

@@ -200,3 +200,49 @@ def read_searches(
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load()
+
+
+def lookback_start(as_of, days: int = 3) -> str:
+    """The UTC date ``days`` before ``as_of``'s UTC date, as ``YYYY-MM-DD``:
+    the lower bound of an incremental search."""
+    from datetime import timedelta, timezone
+
+    if as_of.tzinfo is not None:
+        as_of = as_of.astimezone(timezone.utc)
+    return (as_of.date() - timedelta(days=days)).isoformat()
+
+
+def search_url(base_url: str, resource: str, count: int = 50, since: str | None = None, until: str | None = None, **params: str) -> str:
+    """First URL of a search: ``{base}/{Resource}?_count=N`` with
+    ``_lastUpdated=ge<since>`` (and ``lt<until>`` for a time slice) plus extra
+    parameters."""
+    from urllib.parse import urlencode
+
+    query: list[tuple[str, str]] = [("_count", str(count))]
+    if since:
+        query.append(("_lastUpdated", f"ge{since}"))
+    if until:
+        query.append(("_lastUpdated", f"lt{until}"))
+    query.extend(params.items())
+    return f"{base_url.rstrip('/')}/{resource}?{urlencode(query, safe=':')}"
+
+
+def time_sliced_searches(
+    base_url: str, run_id: str, resources: list[str], since: str, until: str, slices: int, count: int = 50
+) -> list[dict]:
+    """Split each search over [since, until) into ``slices`` disjoint
+    ``_lastUpdated`` ranges (by whole days), one input partition each, so one
+    type's search is read by several tasks at once.  A retried task re-reads
+    only its slice; repeats across retries are removed downstream by the
+    latest-row-per-id step."""
+    from datetime import date
+
+    start, end = date.fromisoformat(since), date.fromisoformat(until)
+    days = max((end - start).days, 1)
+    step = max(-(-days // max(slices, 1)), 1)
+    bounds = [start.fromordinal(start.toordinal() + i) for i in range(0, days, step)] + [end]
+    out = []
+    for resource in resources:
+        for lo, hi in zip(bounds, bounds[1:]):
+            out.append({"run_id": run_id, "resource": resource, "url": search_url(base_url, resource, count, lo.isoformat(), hi.isoformat())})
+    return out

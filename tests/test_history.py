@@ -182,3 +182,12 @@ def test_current_rows_filter(spark):
     cur = history.current_snapshot(h).collect()
     assert len(cur) == 1 and cur[0].gender == "B"
 
+
+
+def test_merge_rejects_repeated_keys(spark):
+    import pytest
+
+    h = history.scd2_initial_load(frame(spark, [("1", "2026-06-01", "e1", "a", "r")]), T0)
+    batch = frame(spark, [("2", "2026-06-01", "e2", "a", "r"), ("2", "2026-06-02", "e2", "b", "r")])
+    with pytest.raises(ValueError):
+        history.scd2_merge(h, batch, T0 + datetime.timedelta(days=1))

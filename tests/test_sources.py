@@ -155,3 +155,18 @@ def test_ingestion_runs_both_layouts(spark):
     assert (got[1].pages, got[1].entries, got[1].bronze_rows, got[1].run_id) == (2, 60, 59, "r1")
     assert (got[2].pages, got[2].entries, got[2].bronze_rows, got[2].run_id) == (1, 5, None, None)
     assert str(got[2].api_call_timestamp) == "2026-06-21 06:00:00"
+
+
+def test_lookback_and_time_sliced_searches():
+    import datetime
+
+    from clinlake.sources.paged_search import lookback_start, search_url, time_sliced_searches
+
+    assert lookback_start(datetime.datetime(2026, 6, 21, 2, tzinfo=datetime.timezone(datetime.timedelta(hours=9))), 3) == "2026-06-17"
+    assert search_url("https://s.test/r4/", "Patient", 50, "2026-06-18") == "https://s.test/r4/Patient?_count=50&_lastUpdated=ge2026-06-18"
+    slices = time_sliced_searches("https://s.test/r4", "r1", ["Observation"], "2026-06-18", "2026-06-21", 3)
+    assert [s["url"].split("?")[1] for s in slices] == [
+        "_count=50&_lastUpdated=ge2026-06-18&_lastUpdated=lt2026-06-19",
+        "_count=50&_lastUpdated=ge2026-06-19&_lastUpdated=lt2026-06-20",
+        "_count=50&_lastUpdated=ge2026-06-20&_lastUpdated=lt2026-06-21",
+    ]
