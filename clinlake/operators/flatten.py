@@ -25,7 +25,7 @@ from clinlake.functions.fhir import (
 )
 from clinlake.functions.text import iso_utc, parse_instant
 from clinlake.schemas import BRONZE_SUFFIX, FLAT_COLUMNS, check_type
-from clinlake.sources.pages import bundle_entries, request_summary
+from clinlake.sources.pages import bundle_entries, distinct_pages, request_summary
 
 
 def _prefix(r: Column, resource_type: str) -> dict[str, Column]:
@@ -148,14 +148,19 @@ def flatten_resources(entries: DataFrame, resource_type: str, keep: tuple[str, .
     return wanted.select(*[cols[c].alias(c) for c in FLAT_COLUMNS[resource_type]], *keep)
 
 
-def flatten_pages(pages: DataFrame, resource_type: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def flatten_pages(pages: DataFrame, resource_type: str, keep: tuple[str, ...] = (), deduped: bool = False) -> DataFrame:
     """Flatten every entry of the distinct JSON pages searched as the type.
-    Pages of other searches are dropped before deduplication, so only this
-    type's pages are shuffled."""
-    return flatten_resources(bundle_entries(pages.filter(F.col("resource") == check_type(resource_type))), resource_type, keep)
+    Pages are made distinct before the searched type is selected, so a path
+    landed twice counts once whatever its copies say."""
+    check_type(resource_type)
+    distinct = pages if deduped else distinct_pages(pages)
+    own = distinct.filter(F.col("resource") == resource_type)
+    return flatten_resources(bundle_entries(own, deduped=True), resource_type, keep)
 
 
-def search_lineage(pages: DataFrame, extraction: Column | None = None, saved: Column | None = None) -> DataFrame:
+def search_lineage(
+    pages: DataFrame, extraction: Column | None = None, saved: Column | None = None, deduped: bool = False
+) -> DataFrame:
     """One row per (run_id, resource) search with the five lineage values.
 
     ``api_url_or_params`` is the request summary; ``api_call_timestamp`` the
@@ -164,9 +169,10 @@ def search_lineage(pages: DataFrame, extraction: Column | None = None, saved: Co
     the save time to the latest time a page was stored; load time equals save
     time.  Both can be given as columns over the per-search aggregate
     (``first_call``, ``last_call``, ``last_saved`` timestamps)."""
-    summary = request_summary(pages)
+    distinct = pages if deduped else distinct_pages(pages)
+    summary = request_summary(distinct, deduped=True)
     times = (
-        pages.filter(~F.lower(F.col("page_path")).endswith(".xml"))
+        distinct.filter(~F.lower(F.col("page_path")).endswith(".xml"))
         .groupBy("run_id", "resource")
         .agg(
             F.min(parse_instant("api_call_timestamp")).alias("first_call"),
@@ -194,6 +200,7 @@ def bronze_records(
     run_id: str | None = None,
     extraction: Column | None = None,
     saved: Column | None = None,
+    deduped: bool = False,
 ) -> DataFrame:
     """Bronze rows of the searches for ``resource_type`` (one run, or all runs
     when ``run_id`` is None): the flat columns, ``raw_json`` (the resource as
@@ -202,15 +209,16 @@ def bronze_records(
     The per-search lineage is one small row per search and is broadcast to the
     entry rows, so the entry rows are never shuffled for it."""
     check_type(resource_type)
-    p = pages.filter(F.col("resource") == resource_type)
+    distinct = pages if deduped else distinct_pages(pages)
+    p = distinct.filter(F.col("resource") == resource_type)
     if run_id is not None:
         p = p.filter(F.col("run_id") == run_id)
     flat = flatten_resources(
-        bundle_entries(p).withColumn("raw_json", F.col("resource_json")),
+        bundle_entries(p, deduped=True).withColumn("raw_json", F.col("resource_json")),
         resource_type,
         keep=("raw_json", "run_id", "resource"),
     )
-    lineage = search_lineage(p, extraction, saved)
+    lineage = search_lineage(p, extraction, saved, deduped=True)
     joined = flat.join(F.broadcast(lineage), ["run_id", "resource"], "inner")
     return joined.select(*FLAT_COLUMNS[resource_type], *BRONZE_SUFFIX)
 

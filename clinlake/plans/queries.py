@@ -506,8 +506,8 @@ def patient_activity_from_pages(spark: SparkSession, tables_dir: str) -> DataFra
     """From raw pages alone: flatten each type, keep the latest row per id,
     and count each current patient's encounters, observations and
     conditions."""
-    pages = read_pages(spark, tables_dir)
-    latest = {t: history.latest_per_key(flatten.bronze_records(pages, t)) for t in RESOURCE_TYPES}
+    pages = page_ops.distinct_pages(read_pages(spark, tables_dir))
+    latest = {t: history.latest_per_key(flatten.bronze_records(pages, t, deduped=True)) for t in RESOURCE_TYPES}
     dim = latest["Patient"].withColumnRenamed("resource_id", "patient_id")
     return marts.patient_summary(dim, latest["Encounter"], latest["Observation"], latest["Condition"])
 

@@ -14,6 +14,11 @@ shorthands for phrases that repeat across them; ``load`` expands them:
 ``@REPLAY(type)``       full history from merging the runs in order
 ``@HASH(type)``         the version digest over a type's columns
 ``@INCLUDE(report)``    the text of another report's file
+``@PAGES``              one landed page per path (the later landing wins)
+``@RESOURCES``          one row per entry of the distinct JSON pages:
+                        page_path, run_id, resource (searched type),
+                        page_no, entry_no, entry, and ``r``, the entry's
+                        resource as JSON text
 """
 
 from __future__ import annotations
@@ -119,12 +124,36 @@ _PATTERNS = (
 
 _INCLUDE = re.compile(r"@INCLUDE\((\w+)\)")
 
+def pages() -> str:
+    """One landed page per path: the later landing wins."""
+    order = ", ".join(
+        [f"{instant('saved_timestamp')} DESC NULLS LAST", f"{instant('api_call_timestamp')} DESC NULLS LAST"]
+        + [f"{c} DESC NULLS LAST" for c in ("api_url", "run_id", "resource", "page_no")]
+        + ["sha256(coalesce(bundle, '')) DESC"]
+    )
+    return f"(SELECT * FROM search_pages QUALIFY row_number() OVER (PARTITION BY page_path ORDER BY {order}) = 1)"
+
+
+RESOURCES = """(
+  SELECT page_path, run_id, resource, page_no, entry_no, entry,
+         CASE WHEN json_extract_string(entry, '$.resource') LIKE '{%'
+                   AND json_extract_string(entry, '$.resource') <> '{}'
+              THEN json_extract_string(entry, '$.resource') ELSE CAST(entry AS VARCHAR) END AS r
+  FROM (
+    SELECT page_path, run_id, resource, page_no,
+           unnest(json_extract(bundle, '$.entry[*]')) AS entry,
+           unnest(range(len(json_extract(bundle, '$.entry[*]')))) AS entry_no
+    FROM @PAGES
+    WHERE NOT ends_with(lower(page_path), '.xml') AND json_valid(bundle)
+  )
+)"""
+
 
 def expand(text: str) -> str:
     text = _INCLUDE.sub(lambda m: (HERE / f"{m.group(1)}.sql").read_text(), text)
     for pattern, fn in _PATTERNS:
         text = pattern.sub(fn, text)
-    return text.replace("@WS", WS)
+    return text.replace("@RESOURCES", RESOURCES).replace("@PAGES", pages()).replace("@WS", WS)
 
 
 def load(name: str) -> str:

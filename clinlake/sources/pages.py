@@ -27,24 +27,51 @@ def is_xml_page(df: DataFrame):
     return F.lower(F.col("page_path")).endswith(".xml")
 
 
+def landing_rank(df: DataFrame) -> list:
+    """Order of landings of one page path, latest first when maximised: save
+    time, call time, URL, run, type, page number, then the body digest."""
+    return [
+        F.try_to_timestamp(F.trim(F.col("saved_timestamp"))).alias("_saved"),
+        F.try_to_timestamp(F.trim(F.col("api_call_timestamp"))).alias("_called"),
+        F.col("api_url").alias("_url"),
+        F.col("run_id").alias("_run"),
+        F.col("resource").alias("_type"),
+        F.col("page_no").alias("_no"),
+        (F.col("landing_key") if "landing_key" in df.columns else landing_key()).alias("_key"),
+    ]
+
+
+def landing_key() -> F.Column:
+    """Digest of a landed page body."""
+    return F.sha2(F.coalesce(F.col("bundle"), F.lit("")), 256)
+
+
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per ``page_path``; a page landed twice is an identical row."""
-    return pages.dropDuplicates(["page_path"])
+    """One row per ``page_path``.  A page landed twice keeps its later
+    landing, as a second write to the same path replaces the first (see
+    ``landing_rank``).  The choice is a grouped max, combined per partition
+    before the shuffle."""
+    cols = pages.columns
+    best = F.max(F.struct(*landing_rank(pages), F.struct(*[F.col(c) for c in cols]).alias("_row"))).alias("_best")
+    return pages.groupBy(F.col("page_path").alias("_page")).agg(best).select(*[F.col("_best._row")[c].alias(c) for c in cols])
 
 
-def json_pages(pages: DataFrame) -> DataFrame:
-    """Distinct pages whose body is a JSON Bundle."""
-    return distinct_pages(pages.filter(~is_xml_page(pages)))
+def json_pages(pages: DataFrame, deduped: bool = False) -> DataFrame:
+    """Distinct pages whose body is a JSON Bundle.  Pass ``deduped=True``
+    for pages that already went through ``distinct_pages``."""
+    distinct = pages if deduped else distinct_pages(pages)
+    return distinct.filter(~is_xml_page(distinct))
 
 
-def xml_pages(pages: DataFrame) -> DataFrame:
+def xml_pages(pages: DataFrame, deduped: bool = False) -> DataFrame:
     """Distinct pages stored as XML text; they yield no entries."""
-    return distinct_pages(pages.filter(is_xml_page(pages)))
+    distinct = pages if deduped else distinct_pages(pages)
+    return distinct.filter(is_xml_page(distinct))
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
+def parsed_pages(pages: DataFrame, deduped: bool = False) -> DataFrame:
     """Distinct JSON pages with the Bundle parsed into ``b``."""
-    return json_pages(pages).withColumn("b", F.from_json("bundle", BUNDLE_SCHEMA, {"mode": "PERMISSIVE"}))
+    return json_pages(pages, deduped).withColumn("b", F.from_json("bundle", BUNDLE_SCHEMA, {"mode": "PERMISSIVE"}))
 
 
 def next_link(b) -> F.Column:
@@ -66,11 +93,11 @@ def page_manifest(pages: DataFrame) -> DataFrame:
     ).withColumn("entries", F.when(F.col("entries") < 0, F.lit(0).cast("long")).otherwise(F.col("entries")))
 
 
-def bundle_entries(pages: DataFrame) -> DataFrame:
+def bundle_entries(pages: DataFrame, deduped: bool = False) -> DataFrame:
     """One row per entry of every distinct JSON page, pages without entries
     giving none.  ``resource_json`` is the entry's resource text (its
     ``resource`` object, or the entry itself when it is bare)."""
-    p = parsed_pages(pages)
+    p = parsed_pages(pages, deduped)
     exploded = p.select(*PAGE_KEY, F.posexplode(p["b"]["entry"]).alias("entry_no", "entry"))
     res = entry_resource("entry")
     typed = exploded.withColumn("resource_json", res)
@@ -90,14 +117,14 @@ def bundle_entries(pages: DataFrame) -> DataFrame:
     )
 
 
-def request_summary(pages: DataFrame) -> DataFrame:
+def request_summary(pages: DataFrame, deduped: bool = False) -> DataFrame:
     """Per (run_id, resource) search with JSON pages: the api_url of pages 0, 1
     and 2 in page order, the number of distinct pages, the query parameters of
     page 0's URL, and a JSON summary of the three.
 
     The grouping pre-aggregates on each partition and collects at most three
     URLs per search, so a search of any size stays one small row."""
-    p = json_pages(pages).select("run_id", "resource", "page_no", "page_path", "api_url")
+    p = json_pages(pages, deduped).select("run_id", "resource", "page_no", "page_path", "api_url")
     g = p.groupBy("run_id", "resource").agg(
         F.sort_array(F.collect_list(F.when(F.col("page_no") < 3, F.struct("page_no", "api_url")))).alias("first"),
         F.count_distinct("page_path").alias("pages"),

@@ -33,7 +33,7 @@ from clinlake.schemas import (
     check_type,
     flat_schema,
 )
-from clinlake.sources.pages import bundle_entries
+from clinlake.sources.pages import bundle_entries, landing_key, landing_rank
 
 INDEX_COLUMNS = ("page_path", "run_id", "resource", "page_no", "api_url", "api_call_timestamp", "saved_timestamp")
 
@@ -42,27 +42,36 @@ def _paths(root: str) -> tuple[str, str]:
     return f"{root}/page_index", f"{root}/entries"
 
 
-def _seen_pages(spark: SparkSession, index_path: str, batch_id: int) -> DataFrame:
+def _seen_landings(spark: SparkSession, index_path: str, batch_id: int) -> DataFrame:
     try:
         idx = spark.read.parquet(index_path)
     except AnalysisException:
-        return spark.createDataFrame([], "page_path string")
-    return idx.filter(F.col("batch_id") < batch_id).select("page_path")
+        return spark.createDataFrame([], "page_path string, landing_key string")
+    return idx.filter(F.col("batch_id") < batch_id).select("page_path", "landing_key")
 
 
 def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Write one micro-batch's new pages and their flattened rows."""
+    """Write one micro-batch's new landings and their flattened rows.
+
+    A landing repeated exactly (same path and body digest) is skipped; a later
+    landing of a path with other content is kept, and ``streamed_bronze``
+    picks each path's winning landing the way ``distinct_pages`` does."""
     spark = batch.sparkSession
     index_path, entries_path = _paths(root)
-    pages = batch.dropDuplicates(["page_path"])
-    new = pages.join(_seen_pages(spark, index_path, batch_id), "page_path", "left_anti")
-    index = new.select(*INDEX_COLUMNS, F.lit(batch_id).cast(LongType()).alias("batch_id"))
+    keyed = batch.withColumn("landing_key", landing_key()).dropDuplicates(["page_path", "landing_key"])
+    new = keyed.join(_seen_landings(spark, index_path, batch_id), ["page_path", "landing_key"], "left_anti")
+    index = new.select(*INDEX_COLUMNS, "landing_key", F.lit(batch_id).cast(LongType()).alias("batch_id"))
     index.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(index_path)
     # The batch's entries feed four projections; keep them for this batch only.
-    entries = bundle_entries(new).withColumn("raw_json", F.col("resource_json")).persist()
+    entries = (
+        bundle_entries(new, deduped=True)
+        .join(new.select("page_path", "landing_key"), "page_path")
+        .withColumn("raw_json", F.col("resource_json"))
+        .persist()
+    )
     try:
         for t in RESOURCE_TYPES:
-            flat = flatten.flatten_resources(entries, t, keep=("raw_json", "run_id", "resource"))
+            flat = flatten.flatten_resources(entries, t, keep=("raw_json", "run_id", "resource", "page_path", "landing_key"))
             (
                 flat.withColumn("batch_id", F.lit(batch_id).cast(LongType()))
                 .write.mode("overwrite")
@@ -96,19 +105,29 @@ def start_bronze_ingest(
     )
 
 
+def winning_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Per page path, the landing ``distinct_pages`` would keep."""
+    index = spark.read.parquet(_paths(root)[0]).drop("batch_id")
+    cols = index.columns
+    best = F.max(F.struct(*landing_rank(index), F.struct(*[F.col(c) for c in cols]).alias("_row"))).alias("_best")
+    return index.groupBy("page_path").agg(best).select(*[F.col("_best._row")[c].alias(c) for c in cols])
+
+
 def streamed_bronze(spark: SparkSession, root: str, resource_type: str) -> DataFrame:
-    """Bronze rows of one type written by the stream, with the lineage of
-    their whole search."""
+    """Bronze rows of one type written by the stream: the rows of each page
+    path's winning landing, with the lineage of their whole search."""
     check_type(resource_type)
-    index_path, entries_path = _paths(root)
+    entries_path = _paths(root)[1]
     schema = flat_schema(resource_type)
-    for name in ("raw_json", "run_id", "resource"):
+    for name in ("raw_json", "run_id", "resource", "page_path", "landing_key"):
         schema = schema.add(name, StringType())
     try:
         rows = spark.read.schema(schema).parquet(f"{entries_path}/{resource_type.lower()}")
-        index = spark.read.parquet(index_path).drop("batch_id")
+        winners = winning_landings(spark, root)
     except AnalysisException:
         return spark.createDataFrame([], bronze_schema(resource_type))
-    lineage = flatten.search_lineage(index.filter(F.col("resource") == resource_type))
-    joined = rows.join(F.broadcast(lineage), ["run_id", "resource"], "inner")
+    own = winners.filter(F.col("resource") == resource_type)
+    kept = rows.join(own.select("page_path", "landing_key"), ["page_path", "landing_key"], "left_semi")
+    lineage = flatten.search_lineage(own.withColumn("bundle", F.lit(None).cast("string")), deduped=True)
+    joined = kept.join(F.broadcast(lineage), ["run_id", "resource"], "inner")
     return joined.select(*FLAT_COLUMNS[resource_type], *BRONZE_SUFFIX)
