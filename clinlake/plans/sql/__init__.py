@@ -8,6 +8,7 @@ shorthands for phrases that repeat across them; ``load`` expands them:
 ``@INSTANT(col)``       text time to a UTC timestamp (offsets honoured,
                         zone-less and date-only as UTC, junk as null)
 ``@TRIMMED(type)``      the Bronze table trimmed, blank ids dropped
+``@TRIMMED_ALL(type)``  the Bronze table trimmed, every row kept
 ``@LATEST(type)``       one latest row per id of ``@TRIMMED``
 ``@CURRENT(type)``      ``@LATEST`` with history columns opened at the
                         newest extraction time of the table
@@ -49,11 +50,12 @@ def instant(col: str) -> str:
     )
 
 
-def trimmed(t: str) -> str:
+def trimmed(t: str, keep_blank: bool = False) -> str:
     cols = ", ".join(
         c if c in BOOLEAN_COLUMNS or c == "raw_json" else f"trim({c}, {WS}) AS {c}" for c in bronze_columns(t)
     )
-    return f"(SELECT {cols} FROM bronze_{t.lower()} WHERE length(trim(resource_id, {WS})) > 0)"
+    where = "" if keep_blank else f" WHERE length(trim(resource_id, {WS})) > 0"
+    return f"(SELECT {cols} FROM bronze_{t.lower()}{where})"
 
 
 def _tiebreak(t: str) -> str:
@@ -114,6 +116,7 @@ SELECT {cols}, version_hash, _bi AS effective_from, _next AS effective_to, _last
 
 _PATTERNS = (
     (re.compile(r"@INSTANT\(((?:[^()]|\([^()]*\))*)\)"), lambda m: instant(m.group(1))),
+    (re.compile(r"@TRIMMED_ALL\((\w+)\)"), lambda m: trimmed(_type(m.group(1)), keep_blank=True)),
     (re.compile(r"@TRIMMED\((\w+)\)"), lambda m: trimmed(_type(m.group(1)))),
     (re.compile(r"@LATEST\((\w+)\)"), lambda m: latest(_type(m.group(1)))),
     (re.compile(r"@CURRENT\((\w+)\)"), lambda m: current(_type(m.group(1)))),

@@ -1,0 +1,7 @@
+-- Gold output row counts with the build instant: the newest extraction of any input.
+SELECT c.output, c.rows,
+       (SELECT max(@INSTANT(extraction_timestamp))
+        FROM (SELECT extraction_timestamp FROM bronze_patient UNION ALL SELECT extraction_timestamp FROM bronze_encounter
+              UNION ALL SELECT extraction_timestamp FROM bronze_observation
+              UNION ALL SELECT extraction_timestamp FROM bronze_condition)) AS built_at
+FROM (@INCLUDE(build_gold)) c
