@@ -160,17 +160,24 @@ def scd2_merge(
     hash_col: str = "version_hash",
     exclude: Iterable[str] = HASH_EXCLUDE,
     check_unique: bool = True,
+    skip_stale: bool = False,
 ) -> DataFrame:
     """Merge a batch (at most one row per key) into type 2 history.
 
     Current rows of changed keys close at ``as_of``; changed and new keys open
     a version at ``as_of``.  Unchanged keys keep their row and lineage, closed
     rows and keys absent from the batch stay as they are (no deletes), and a
-    hash supplied with the batch is used as is.  Only current rows meet the
-    batch in the join; closed history passes through untouched.  A batch
-    column the history lacks is added, null in earlier rows.  A batch with a
-    repeated key is rejected (``check_unique``; callers that already reduced
-    the batch with ``latest_per_key`` may skip the check)."""
+    hash supplied with the batch is used as is.  A batch column the history
+    lacks is added, null in earlier rows.  A batch with a repeated key is
+    rejected (``check_unique``; callers that already reduced the batch with
+    ``latest_per_key`` may skip the check).  With ``skip_stale``, batch rows
+    whose update instant is earlier than their key's current version (a null
+    instant being earlier than any) are left out first.
+
+    Current rows meet only the batch's key set, through a semi and an anti
+    join whose build side is the batch: when the batch is small, adaptive
+    execution broadcasts it and the current rows are read but never
+    shuffled.  The version logic then runs on the affected rows only."""
     ts = _ts(as_of)
     if check_unique:
         repeated = batch.groupBy(key).count().filter(F.col("count") > 1).limit(1).collect()
@@ -188,28 +195,54 @@ def scd2_merge(
     closed = history.filter(~is_cur)
     current = history.filter(is_cur)
 
-    b = batch.select(F.col(key).alias("_bk"), F.col(hash_col).alias("_bh"))
-    tagged = current.join(b, current[key] == b["_bk"], "left")
-    changed = F.col("_bk").isNotNull() & ~F.col(hash_col).eqNullSafe(F.col("_bh"))
-    kept_or_closed = tagged.withColumns(
-        {
-            "effective_to": F.when(changed, ts).otherwise(F.col("effective_to")),
-            "is_current": F.when(changed, F.lit(False)).otherwise(F.col("is_current")),
-        }
+    keys = batch.select(F.col(key).alias("_bk"))
+    untouched = current.join(keys, current[key] == keys["_bk"], "left_anti")
+    affected = current.join(keys, current[key] == keys["_bk"], "left_semi")
+
+    prior = affected.select(*[F.col(c).alias(f"_p_{c}") for c in types])
+    j = batch.join(prior, batch[key] == prior[f"_p_{key}"], "left")
+    has_prior = F.col(f"_p_{key}").isNotNull()
+    stale = F.lit(False)
+    if skip_stale:
+        inst, prior_inst = parse_instant("fhir_last_updated"), parse_instant("_p_fhir_last_updated")
+        stale = has_prior & prior_inst.isNotNull() & (inst.isNull() | (inst < prior_inst))
+    changed = has_prior & ~stale & ~F.col(hash_col).eqNullSafe(F.col(f"_p_{hash_col}"))
+
+    # One pass over the affected rows: each gives its prior current row
+    # (closed at as_of when its key changed; a stale batch row leaves it as
+    # it was) and, for a new or changed key, the batch row opened at as_of.
+    prior_row = F.struct(
+        *[
+            (F.when(changed, ts).otherwise(F.col(f"_p_{c}")) if c == "effective_to"
+             else F.when(changed, F.lit(False)).otherwise(F.col(f"_p_{c}")) if c == "is_current"
+             else F.col(f"_p_{c}")).cast(t).alias(c)
+            for c, t in types.items()
+        ]
     )
-
-    cur_keys = current.select(F.col(key).alias("_ck"), F.col(hash_col).alias("_ch"))
-    incoming = batch.join(cur_keys, batch[key] == cur_keys["_ck"], "left").filter(
-        F.col("_ck").isNull() | ~F.col(hash_col).eqNullSafe(F.col("_ch"))
+    opened_values = {"effective_from": ts, "effective_to": F.lit(None), "is_current": F.lit(True)}
+    opened_row = F.struct(
+        *[
+            (opened_values[c] if c in opened_values else F.col(c) if c in batch.columns else F.lit(None)).cast(t).alias(c)
+            for c, t in types.items()
+        ]
+    )
+    rows = F.array(F.when(has_prior, prior_row), F.when(~has_prior | changed, opened_row))
+    emitted = j.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("_o")).select(
+        *[F.col(f"_o.{c}").alias(c) for c in types]
     )
-    opened = _open(incoming.drop("_ck", "_ch", "effective_from", "effective_to", "is_current"), ts)
-    return _conform(closed, types).unionByName(_conform(kept_or_closed, types)).unionByName(_conform(opened, types))
+    out = _conform(closed, types)
+    for part in (untouched, emitted):
+        out = out.unionByName(_conform(part, types))
+    return out
 
 
 def drop_stale(batch: DataFrame, history: DataFrame, key: str = KEY) -> DataFrame:
     """Drop batch rows whose update instant is earlier than their key's current
-    version (a null instant is earlier than any instant)."""
-    cur = current_rows(history).select(
+    version (a null instant is earlier than any instant).  Current rows are
+    first narrowed to the batch's keys with a semi join."""
+    keys = batch.select(F.col(key).alias("_bk"))
+    cur = current_rows(history)
+    cur = cur.join(keys, cur[key] == keys["_bk"], "left_semi").select(
         F.col(key).alias("_sk"), parse_instant("fhir_last_updated").alias("_cur_inst")
     )
     j = batch.join(cur, batch[key] == cur["_sk"], "left")

@@ -128,11 +128,12 @@ _PATTERNS = (
 _INCLUDE = re.compile(r"@INCLUDE\((\w+)\)")
 
 def pages() -> str:
-    """One landed page per path: the later landing wins."""
+    """One landed page per path: the later landing wins.  (The library breaks
+    a tie on every landing attribute with a body digest; SQL uses the body.)"""
     order = ", ".join(
         [f"{instant('saved_timestamp')} DESC NULLS LAST", f"{instant('api_call_timestamp')} DESC NULLS LAST"]
         + [f"{c} DESC NULLS LAST" for c in ("api_url", "run_id", "resource", "page_no")]
-        + ["sha256(coalesce(bundle, '')) DESC"]
+        + ["bundle DESC"]
     )
     return f"(SELECT * FROM search_pages QUALIFY row_number() OVER (PARTITION BY page_path ORDER BY {order}) = 1)"
 

@@ -29,7 +29,9 @@ def is_xml_page(df: DataFrame):
 
 def landing_rank(df: DataFrame) -> list:
     """Order of landings of one page path, latest first when maximised: save
-    time, call time, URL, run, type, page number, then the body digest."""
+    time, call time, URL, run, type, page number, then a 64-bit digest of the
+    body (a cheap, repeatable last resort for landings equal in all else)."""
+    digest = F.col("body_digest") if "body_digest" in df.columns else body_digest()
     return [
         F.try_to_timestamp(F.trim(F.col("saved_timestamp"))).alias("_saved"),
         F.try_to_timestamp(F.trim(F.col("api_call_timestamp"))).alias("_called"),
@@ -37,12 +39,17 @@ def landing_rank(df: DataFrame) -> list:
         F.col("run_id").alias("_run"),
         F.col("resource").alias("_type"),
         F.col("page_no").alias("_no"),
-        (F.col("landing_key") if "landing_key" in df.columns else landing_key()).alias("_key"),
+        digest.alias("_digest"),
     ]
 
 
+def body_digest() -> F.Column:
+    """64-bit digest of a landed page body, used to order landings."""
+    return F.xxhash64(F.coalesce(F.col("bundle"), F.lit("")))
+
+
 def landing_key() -> F.Column:
-    """Digest of a landed page body."""
+    """SHA-256 of a landed page body: the identity of a landing."""
     return F.sha2(F.coalesce(F.col("bundle"), F.lit("")), 256)
 
 

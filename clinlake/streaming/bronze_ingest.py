@@ -33,7 +33,7 @@ from clinlake.schemas import (
     check_type,
     flat_schema,
 )
-from clinlake.sources.pages import bundle_entries, landing_key, landing_rank
+from clinlake.sources.pages import body_digest, bundle_entries, landing_key, landing_rank
 
 INDEX_COLUMNS = ("page_path", "run_id", "resource", "page_no", "api_url", "api_call_timestamp", "saved_timestamp")
 
@@ -58,9 +58,11 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     picks each path's winning landing the way ``distinct_pages`` does."""
     spark = batch.sparkSession
     index_path, entries_path = _paths(root)
-    keyed = batch.withColumn("landing_key", landing_key()).dropDuplicates(["page_path", "landing_key"])
+    keyed = batch.withColumns({"landing_key": landing_key(), "body_digest": body_digest()}).dropDuplicates(
+        ["page_path", "landing_key"]
+    )
     new = keyed.join(_seen_landings(spark, index_path, batch_id), ["page_path", "landing_key"], "left_anti")
-    index = new.select(*INDEX_COLUMNS, "landing_key", F.lit(batch_id).cast(LongType()).alias("batch_id"))
+    index = new.select(*INDEX_COLUMNS, "landing_key", "body_digest", F.lit(batch_id).cast(LongType()).alias("batch_id"))
     index.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(index_path)
     # The batch's entries feed four projections; keep them for this batch only.
     entries = (
