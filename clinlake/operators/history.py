@@ -227,8 +227,10 @@ def scd2_merge(
         ]
     )
     rows = F.array(F.when(has_prior, prior_row), F.when(~has_prior | changed, opened_row))
-    emitted = j.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("_o")).select(
-        *[F.col(f"_o.{c}").alias(c) for c in types]
+    emitted = (
+        j.select(F.explode(rows).alias("_o"))
+        .filter(F.col("_o").isNotNull())
+        .select(*[F.col(f"_o.{c}").alias(c) for c in types])
     )
     out = _conform(closed, types)
     for part in (untouched, emitted):

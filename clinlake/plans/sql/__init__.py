@@ -13,6 +13,10 @@ shorthands for phrases that repeat across them; ``load`` expands them:
 ``@CURRENT(type)``      ``@LATEST`` with history columns opened at the
                         newest extraction time of the table
 ``@REPLAY(type)``       full history from merging the runs in order
+``@CURRENT_BEFORE_NEWEST(type)``  ``@CURRENT`` over the rows extracted
+                        before the newest extraction time
+``@LATEST_OF_NEWEST(type)``  ``@LATEST`` over the rows from that time on
+``@NEWEST_EXTRACTION(type)``  the newest extraction instant
 ``@HASH(type)``         the version digest over a type's columns
 ``@INCLUDE(report)``    the text of another report's file
 ``@PAGES``              one landed page per path (the later landing wins)
@@ -50,12 +54,28 @@ def instant(col: str) -> str:
     )
 
 
-def trimmed(t: str, keep_blank: bool = False) -> str:
+def newest_extraction(t: str) -> str:
+    return f"(SELECT coalesce(max({instant('extraction_timestamp')}), TIMESTAMP '1970-01-01') FROM bronze_{t.lower()})"
+
+
+def _source(t: str, part: str) -> str:
+    """The Bronze table, or its rows before / from the newest extraction."""
+    if part == "all":
+        return f"bronze_{t.lower()}"
+    cut = newest_extraction(t)
+    if part == "before":
+        return f"(SELECT * FROM bronze_{t.lower()} WHERE {instant('extraction_timestamp')} < {cut})"
+    return (
+        f"(SELECT * FROM bronze_{t.lower()} WHERE NOT coalesce({instant('extraction_timestamp')} < {cut}, false))"
+    )
+
+
+def trimmed(t: str, keep_blank: bool = False, part: str = "all") -> str:
     cols = ", ".join(
         c if c in BOOLEAN_COLUMNS or c == "raw_json" else f"trim({c}, {WS}) AS {c}" for c in bronze_columns(t)
     )
     where = "" if keep_blank else f" WHERE length(trim(resource_id, {WS})) > 0"
-    return f"(SELECT {cols} FROM bronze_{t.lower()}{where})"
+    return f"(SELECT {cols} FROM {_source(t, part)}{where})"
 
 
 def _tiebreak(t: str) -> str:
@@ -69,11 +89,11 @@ def _tiebreak(t: str) -> str:
     return ", ".join(keys)
 
 
-def latest(t: str, extra_partition: str = "") -> str:
-    part = "resource_id" + (f", {extra_partition}" if extra_partition else "")
+def latest(t: str, extra_partition: str = "", part: str = "all") -> str:
+    by = "resource_id" + (f", {extra_partition}" if extra_partition else "")
     return (
-        f"(SELECT * EXCLUDE (_rn) FROM (SELECT _t.*, row_number() OVER (PARTITION BY {part} ORDER BY {_tiebreak(t)}) AS _rn "
-        f"FROM {trimmed(t)} _t) WHERE _rn = 1)"
+        f"(SELECT * EXCLUDE (_rn) FROM (SELECT _t.*, row_number() OVER (PARTITION BY {by} ORDER BY {_tiebreak(t)}) AS _rn "
+        f"FROM {trimmed(t, part=part)} _t) WHERE _rn = 1)"
     )
 
 
@@ -85,12 +105,12 @@ def digest(t: str) -> str:
     return "sha256(" + " || ".join(parts) + ")"
 
 
-def current(t: str) -> str:
+def current(t: str, part: str = "all") -> str:
     cols = ", ".join(bronze_columns(t))
-    as_of = f"(SELECT coalesce(max({instant('extraction_timestamp')}), TIMESTAMP '1970-01-01') FROM bronze_{t.lower()})"
+    as_of = newest_extraction(t)
     return (
         f"(SELECT {cols}, {digest(t)} AS version_hash, {as_of} AS effective_from, "
-        f"CAST(NULL AS TIMESTAMP) AS effective_to, true AS is_current FROM {latest(t)} _l)"
+        f"CAST(NULL AS TIMESTAMP) AS effective_to, true AS is_current FROM {latest(t, part=part)} _l)"
     )
 
 
@@ -119,6 +139,9 @@ _PATTERNS = (
     (re.compile(r"@TRIMMED_ALL\((\w+)\)"), lambda m: trimmed(_type(m.group(1)), keep_blank=True)),
     (re.compile(r"@TRIMMED\((\w+)\)"), lambda m: trimmed(_type(m.group(1)))),
     (re.compile(r"@LATEST\((\w+)\)"), lambda m: latest(_type(m.group(1)))),
+    (re.compile(r"@CURRENT_BEFORE_NEWEST\((\w+)\)"), lambda m: current(_type(m.group(1)), part="before")),
+    (re.compile(r"@LATEST_OF_NEWEST\((\w+)\)"), lambda m: latest(_type(m.group(1)), part="from")),
+    (re.compile(r"@NEWEST_EXTRACTION\((\w+)\)"), lambda m: newest_extraction(_type(m.group(1)))),
     (re.compile(r"@CURRENT\((\w+)\)"), lambda m: current(_type(m.group(1)))),
     (re.compile(r"@REPLAY\((\w+)\)"), lambda m: replay(_type(m.group(1)))),
     (re.compile(r"@HASH\((\w+)\)"), lambda m: digest(_type(m.group(1)))),
