@@ -124,6 +124,31 @@ def bundle_entries(pages: DataFrame, deduped: bool = False) -> DataFrame:
     )
 
 
+def query_params(url) -> F.Column:
+    """Query parameters of a URL as a name -> value map.  A name given more
+    than once keeps all its values, joined by commas in URL order; a part
+    without ``=`` has a null value."""
+    query = F.when(url.contains("?"), F.substring_index(url, "?", -1))
+    parts = F.filter(F.split(F.coalesce(query, F.lit("")), "&"), lambda p: p != "")
+    pairs = F.transform(
+        parts,
+        lambda p: F.struct(
+            F.substring_index(p, "=", 1).alias("k"),
+            F.when(p.contains("="), F.substr(p, F.instr(p, "=") + F.lit(1))).alias("v"),
+        ),
+    )
+    named = F.filter(pairs, lambda kv: kv["k"] != "")
+    names = F.array_distinct(F.transform(named, lambda kv: kv["k"]))
+    values = F.transform(
+        names,
+        lambda k: F.when(
+            F.exists(F.filter(named, lambda kv: kv["k"] == k), lambda kv: kv["v"].isNotNull()),
+            F.array_join(F.transform(F.filter(named, lambda kv: kv["k"] == k), lambda kv: kv["v"]), ","),
+        ),
+    )
+    return F.map_from_arrays(names, values)
+
+
 def request_summary(pages: DataFrame, deduped: bool = False) -> DataFrame:
     """Per (run_id, resource) search with JSON pages: the api_url of pages 0, 1
     and 2 in page order, the number of distinct pages, the query parameters of
@@ -137,10 +162,7 @@ def request_summary(pages: DataFrame, deduped: bool = False) -> DataFrame:
         F.count_distinct("page_path").alias("pages"),
         F.min_by("api_url", "page_no").alias("first_url"),
     )
-    query = F.when(F.col("first_url").contains("?"), F.substring_index(F.col("first_url"), "?", -1))
-    params = F.when(query.isNull() | (query == ""), F.create_map().cast("map<string,string>")).otherwise(
-        F.map_filter(F.str_to_map(query, F.lit("&"), F.lit("=")), lambda k, v: k != "")
-    )
+    params = query_params(F.col("first_url"))
     out = g.select(
         "run_id",
         "resource",

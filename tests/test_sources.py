@@ -170,3 +170,12 @@ def test_lookback_and_time_sliced_searches():
         "_count=50&_lastUpdated=ge2026-06-19&_lastUpdated=lt2026-06-20",
         "_count=50&_lastUpdated=ge2026-06-20&_lastUpdated=lt2026-06-21",
     ]
+
+
+def test_query_params_keep_repeated_names(spark):
+    from clinlake.sources.pages import query_params
+
+    urls = ["https://s.test/r4/Observation?_lastUpdated=ge2026-06-18&_lastUpdated=lt2026-06-19&flag&=x&a=b=c", "https://s.test/r4/Patient", None]
+    got = [r.m for r in spark.createDataFrame([(u,) for u in urls], "u string").select(query_params(F.col("u")).alias("m")).collect()]
+    assert got[0] == {"_lastUpdated": "ge2026-06-18,lt2026-06-19", "flag": None, "a": "b=c"}
+    assert got[1] == {} and got[2] == {}
