@@ -1,0 +1,48 @@
+"""Connected components of an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clinlake.session import checkpoint_root
+
+
+def _directed(edges: DataFrame) -> DataFrame:
+    return edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point every larger neighbour of a node at the node's least neighbour."""
+    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Point a node and its smaller neighbours at the least of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(least.select("a", F.col("m").alias("b")))
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(id, component) of every id in ``edges`` (columns a, b): the least id it
+    reaches.
+
+    Alternates the large-star and small-star steps until the edges are stars
+    around the least ids.  Neighbours are only ever reduced to their minimum,
+    which Spark pre-aggregates, so a node with very many edges is no hot spot.
+    Each round is checkpointed.  Ids without an edge to another id are absent.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = _directed(edges).checkpoint()
+    seen = None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
+            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
+                edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+            )
+        seen = state
+        edges = _directed(_small_star(_directed(_large_star(edges)))).checkpoint()
