@@ -1,16 +1,74 @@
-"""Named corpus jobs over a folder of tables: functions of (spark, tables_dir)."""
+"""Named corpus jobs over a folder of tables: functions of (spark, tables_dir).
+
+Each one runs an operator of this package over its whole table and reduces
+the operator's own output (spans, items, records) to compact columns.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clinlake.llm import decontaminate, neardup, neighbours, urlfilter, warc
+from clinlake.session import scratch_dir
 
-from clinlake.llm import neardup
+#: Rules by host and path; the longest that fits decides.
+SITE_RULES = (
+    urlfilter.site_rule("allow", "org", "/"),
+    urlfilter.site_rule("block", "example.org", "/es/"),
+    urlfilter.site_rule("block", "example.org", "/en/1"),
+    urlfilter.site_rule("allow", "com", "/fr/"),
+    urlfilter.site_rule("block", "com", "/de/"),
+)
+#: Hosts that are blocked where no rule above fits.
+HOST_GLOBS = ("*adult*", "*casino*", "*bets*", "*spam*", "*porn*", "*torrent*")
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in a passage of the benchmark."""
+    found = decontaminate.contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    index = neighbours.build_index(vectors)
+    return neighbours.nearest(index, vectors.filter("vec_id % 50 = 0"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule and verdict for the URL of every page."""
+    rules = [*SITE_RULES, *(urlfilter.Rule(f"{glob}**", "block") for glob in HOST_GLOBS)]
+    judged = urlfilter.judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC archives and list the records read back."""
+    pages = _table(spark, tables_dir, "pages")
+    path = scratch_dir(spark, "archives")
+    warc.write_archives(pages, path)
+
+    def page(name: str):
+        return F.url_decode(F.regexp_extract(name, "^<urn:page:(.*)>$", 1)).cast(pages.schema["page_id"].dataType)
+
+    return warc.read_records(spark, path).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate component of every document; one of each is kept."""
     return neardup.near_duplicates(_table(spark, tables_dir, "documents"))
