@@ -152,7 +152,12 @@ def reach(n: int, near) -> np.ndarray:
 def _clusters(batches: Iterator[pd.DataFrame], join: Join) -> Iterator[pd.DataFrame]:
     """Groups of sets that resemble each other by signature within a leaf."""
     least = (join.percent / 100 - join.slack) * join.coordinates
+    names: list[np.ndarray] = []
+    found: list[np.ndarray] = []
     for group in runs(batches, "node"):
+        if sum(map(len, found)) > 10_000:
+            yield pd.DataFrame({"cluster": np.concatenate(names), "id": np.concatenate(found)})
+            names, found = [], []
         ids = group["id"].to_numpy()
         signatures = _unpack(group["signature"])
         tree, node = int(group["tree"].iat[0]), int(group["node"].iat[0])
@@ -162,8 +167,11 @@ def _clusters(batches: Iterator[pd.DataFrame], join: Join) -> Iterator[pd.DataFr
             for head in np.flatnonzero(np.bincount(label) > 1):
                 members = np.unique(ids[leaf[label == head]])
                 if len(members) > 1:
-                    name = words.mix(words.mix(members.view(np.uint64)).sum(keepdims=True)).view(np.int64)[0]
-                    yield pd.DataFrame({"cluster": name, "id": members})
+                    name = words.mix(words.mix(members.view(np.uint64)).sum(keepdims=True)).view(np.int64)
+                    names.append(np.repeat(name, len(members)))
+                    found.append(members)
+    if found:
+        yield pd.DataFrame({"cluster": np.concatenate(names), "id": np.concatenate(found)})
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -263,8 +271,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         partial(_clusters, join=join), "cluster long, id long"
     )
     members = stored(clusters.groupBy("id").agg(F.collect_set("cluster").alias("clusters")), "clusters")
+    # The members grow with the corpus, so the texts are dealt by id at every size.
     confirmed = (
-        texts.join(members, "id")
+        texts.join(members.hint("merge"), "id")
         .mapInPandas(_sets, "id long, cluster long, shingles binary")
         .repartition("cluster")
         .sortWithinPartitions("cluster")
