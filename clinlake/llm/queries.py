@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import decontaminate, neardup, neighbours, urlfilter, warc
+from clinlake.llm import decontaminate, html, neardup, neighbours, pii, quality, secrets, segment, urlfilter, warc
+from clinlake.llm.spans import count_of, listed
 from clinlake.session import scratch_dir
 
 #: Rules by host and path; the longest that fits decides.
@@ -28,6 +29,25 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+#: Grades of rated documents: 0 poor, 1 well written but toxic, 2 good.
+GRADE = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2)
+GOOD = 2
+
+
+def rated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The graded documents: doc_id and grade."""
+    labels = _table(spark, tables_dir, "labels").dropna(subset=["quality", "toxic"])
+    return labels.select("doc_id", GRADE.alias("grade"))
+
+
+def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected grade of every document, and whether it is good enough."""
+    docs = _table(spark, tables_dir, "documents")
+    model = quality.fit_on(docs, rated(spark, tables_dir))
+    graded = quality.grade_documents(docs, model, GOOD)
+    return graded.select("doc_id", "expected_grade", "tail_probability", "accepted")
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that lie in a passage of the benchmark."""
     found = decontaminate.contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
@@ -55,6 +75,12 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = html.extract_text(_table(spark, tables_dir, "pages"), html.fit_scorer())
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to WARC archives and list the records read back."""
     pages = _table(spark, tables_dir, "pages")
@@ -69,6 +95,36 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def segmented_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two sampled segmentations of every document."""
+    return segment.sample_segmentations(_table(spark, tables_dir, "documents"), segment.Vocabulary.load())
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    docs = _table(spark, tables_dir, "documents")
+    found = pii.find_personal_data(docs.select("doc_id", "text"), pii.fit_on(docs))
+    base = F.col("personal.base")
+    return found.select(
+        "doc_id",
+        *(count_of(base, kind).alias(f"n_{kind}") for kind in pii.KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("personal.all")).alias("spans"),
+    )
+
+
+def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of secrets in every document."""
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    base = F.filter("secrets", lambda s: s["kind"].isin(*secrets.KINDS))
+    return found.select(
+        "doc_id",
+        *(count_of(base, kind).alias(f"n_{kind}") for kind in secrets.KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate component of every document; one of each is kept."""
     return neardup.near_duplicates(_table(spark, tables_dir, "documents"))

@@ -52,7 +52,8 @@ def _powers(base: int, n: int) -> np.ndarray:
 @dataclass
 class Words:
     """Words of a batch of texts: ``start`` and ``end`` index ``data`` (the
-    lower-cased buffer), ``text`` is the position of the text in the batch."""
+    lower-cased buffer), ``text`` is the position of the text in the batch and
+    ``after`` holds the two bytes that follow each word."""
 
     data: bytes
     start: np.ndarray
@@ -60,6 +61,7 @@ class Words:
     hash: np.ndarray
     text: np.ndarray
     n_texts: int
+    after: np.ndarray
 
     def counts(self) -> np.ndarray:
         """Words per text."""
@@ -110,7 +112,9 @@ def scan(texts: Sequence[str | None], kind: np.ndarray = NON_SPACE) -> Words:
         sums = np.zeros(high - low + 1, dtype=np.uint64)
         np.cumsum(_BYTE_CODES[raw[low:high]] * up[: high - low], out=sums[1:])
         hashes[a:b] = (sums[end[a:b] - low] - sums[start[a:b] - low]) * down[start[a:b] - low]
-    return Words(data, start, end, mix(hashes), np.searchsorted(limits, start, side="right"), len(parts))
+    padded = np.concatenate((raw, np.full(2, 10, dtype=np.uint8)))
+    after = padded[end].astype(np.int64) << 8 | padded[end + 1]
+    return Words(data, start, end, mix(hashes), np.searchsorted(limits, start, side="right"), len(parts), after)
 
 
 def windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
