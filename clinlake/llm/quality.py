@@ -63,7 +63,7 @@ def features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 SIZE = (1 << BITS) + (1 << 16) + 2 * (BINS + 1)
 
 
-def fit(texts: list[str | None], grades: np.ndarray, steps: int = 200, rate: float = 0.3, decay: float = 6e-4) -> Model:
+def fit(texts: list[str | None], grades: np.ndarray, steps: int = 200, rate: float = 0.3, decay: float = 2e-3) -> Model:
     """Maximum likelihood with a ridge penalty, by AdaGrad on all rows."""
     top = max(int(grades.max(initial=0)), 1)
     text, bucket, value = features(texts)
@@ -109,7 +109,7 @@ def fit_on(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col
     return fit([t if isinstance(t, str) else None for t in table["text"]], table["_grade"].to_numpy(dtype=np.int64))
 
 
-def grade_documents(docs: DataFrame, model: Model, least_grade: int, least_chance: float = 0.5, text_col: str = "text") -> DataFrame:
+def grade_documents(docs: DataFrame, model: Model, least_grade: int, least_chance: float = 0.4, text_col: str = "text") -> DataFrame:
     """Add to every document expected_grade, tail_probability (the chance that
     its grade is ``least_grade`` or more) and accepted (that chance is at least
     ``least_chance``).  Null and empty texts are graded by the thresholds

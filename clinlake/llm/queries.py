@@ -29,15 +29,16 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-#: Grades of rated documents: 0 poor, 1 well written but toxic, 2 good.
-GRADE = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2)
+#: The grade from which a document is good enough, see ``rated``.
 GOOD = 2
 
 
 def rated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The graded documents: doc_id and grade."""
+    """The graded documents: doc_id and grade, which is 0 for poor, 1 for well
+    written but toxic and 2 for good."""
     labels = _table(spark, tables_dir, "labels").dropna(subset=["quality", "toxic"])
-    return labels.select("doc_id", GRADE.alias("grade"))
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(GOOD)
+    return labels.select("doc_id", grade.alias("grade"))
 
 
 def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
