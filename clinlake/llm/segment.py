@@ -300,7 +300,7 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, k: int = 2, id
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice = Lattice(shared.value)
         for batch in batches:
-            for part in words.pieces(batch["text"], 2 << 20):
+            for part in words.pieces(batch["text"], 1 << 18):
                 rows = batch.iloc[part]
                 texts = rows["text"].where(rows["text"].notna(), None).tolist()
                 ids = rows["id"].to_numpy()
