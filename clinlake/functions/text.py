@@ -29,8 +29,10 @@ def nonblank(c: Column | str) -> Column:
 
 def parse_instant(c: Column | str) -> Column:
     """Parse FHIR instant text to a timestamp: offsets honoured, date-only at
-    00:00 UTC, zone-less as UTC (the session zone is UTC); junk gives null."""
-    return F.try_to_timestamp(strip_ws(c))
+    00:00 UTC, zone-less as UTC (the session zone is UTC); junk gives null, and so does a
+    time without a date, which Spark alone would place on the current day."""
+    text = strip_ws(c)
+    return F.when(text.rlike("^[0-9]{4}"), F.try_to_timestamp(text))
 
 
 def iso_utc(ts: Column | str) -> Column:

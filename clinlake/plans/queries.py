@@ -11,7 +11,7 @@ tables write them to the lakehouse of ``lakehouse_for``.
 from __future__ import annotations
 
 import functools
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,6 @@ from clinlake.operators import audit, flatten, history, marts
 from clinlake.plans.gold import build_gold as run_gold
 from clinlake.plans.lakehouse import (
     lakehouse_for,
-    latest_instant,
     latest_instant_col,
     read_bronze,
     read_pages,
@@ -35,7 +34,6 @@ from clinlake.session import configure
 from clinlake.sources import pages as page_ops
 from clinlake.sources.runlog import ingestion_runs_table as load_ingestion_runs
 
-EPOCH = datetime(1970, 1, 1)
 
 
 def report(fn):
@@ -266,6 +264,7 @@ def scd2_changes(spark: SparkSession, tables_dir: str, resource_type: str = "Obs
     return history.scd2_changes(hist, batch)
 
 
+@report
 def scd2_merge(
     spark: SparkSession,
     tables_dir: str,
@@ -410,21 +409,12 @@ def star_navigation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full Gold rebuild from the current Silver rows of the four tables."""
     c = _currents(spark, tables_dir)
-    return run_gold(spark, lakehouse_for(spark), c, built_at=_gold_instant(spark, tables_dir))
-
-
-def _gold_instant(spark: SparkSession, tables_dir: str) -> datetime:
-    """Build instant of a Gold rebuild: the newest extraction of any input."""
-    times = None
-    for t in RESOURCE_TYPES:
-        part = read_bronze(spark, tables_dir, t).select("extraction_timestamp")
-        times = part if times is None else times.unionByName(part)
-    return latest_instant(times) or EPOCH
+    return run_gold(spark, lakehouse_for(spark), c, built_at=datetime.now(timezone.utc))
 
 
 @report
 def gold_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    built_at = _gold_instant(spark, tables_dir)
+    built_at = datetime.now(timezone.utc)
     counts = run_gold(spark, lakehouse_for(spark), _currents(spark, tables_dir), built_at=built_at)
     return counts.withColumn("built_at", F.lit(built_at).cast("timestamp"))
 

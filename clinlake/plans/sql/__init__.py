@@ -154,7 +154,8 @@ def pages() -> str:
     """One landed page per path: the later landing wins.  (The library breaks
     a tie on every landing attribute with a body digest; SQL uses the body.)"""
     order = ", ".join(
-        [f"{instant('saved_timestamp')} DESC NULLS LAST", f"{instant('api_call_timestamp')} DESC NULLS LAST"]
+        ["(starts_with(page_path, lower(resource) || '/') AND contains(page_path, printf('bundle_%s_p%04d.', run_id, page_no))) DESC NULLS LAST"]
+        + [f"{instant('saved_timestamp')} DESC NULLS LAST", f"{instant('api_call_timestamp')} DESC NULLS LAST"]
         + [f"{c} DESC NULLS LAST" for c in ("api_url", "run_id", "resource", "page_no")]
         + ["bundle DESC"]
     )

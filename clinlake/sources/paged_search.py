@@ -65,17 +65,11 @@ class HttpTransport:
         self.accept = accept
 
     def get(self, url: str) -> str:
-        import urllib.error
         import urllib.request
 
         request = urllib.request.Request(url, headers={"Accept": self.accept})
-        try:
-            with urllib.request.urlopen(request, timeout=self.timeout) as response:
-                return response.read().decode("utf-8")
-        except urllib.error.HTTPError as err:
-            if err.code == 404:
-                raise PageNotFound(url) from err
-            raise
+        with urllib.request.urlopen(request, timeout=self.timeout) as response:
+            return response.read().decode("utf-8")
 
 
 def fetch_with_retries(
@@ -119,9 +113,13 @@ def read_search(
     backoff: float = 2.0,
     sleep: Callable[[float], None] = time.sleep,
 ) -> Iterator[tuple]:
-    """Follow one search from its first URL: one row per page reached."""
-    url, page_no = search.url, 0
+    """Follow one search from its first URL: one row per page reached.  A next
+    link back to a page already read is an error."""
+    url, page_no, seen = search.url, 0, set()
     while url and (max_pages is None or page_no < max_pages):
+        if url in seen:
+            raise ValueError(f"search {search.run_id} {search.resource} leads back to {url}")
+        seen.add(url)
         try:
             text = fetch_with_retries(get, url, attempts, backoff, sleep)
         except PageNotFound:

@@ -28,11 +28,15 @@ def is_xml_page(df: DataFrame):
 
 
 def landing_rank(df: DataFrame) -> list:
-    """Order of landings of one page path, latest first when maximised: save
-    time, call time, URL, run, type, page number, then a 64-bit digest of the
+    """Order of landings of one page path, best first when maximised: the one
+    whose type, run and page number the path names, then by save time, call time, URL, run, type, page number, then a 64-bit digest of the
     body (a cheap, repeatable last resort for landings equal in all else)."""
     digest = F.col("body_digest") if "body_digest" in df.columns else body_digest()
+    named = F.format_string("bundle_%s_p%04d.", F.col("run_id"), F.col("page_no"))
     return [
+        F.coalesce(
+            F.col("page_path").startswith(F.concat(F.lower("resource"), F.lit("/"))) & F.col("page_path").contains(named), F.lit(False)
+        ).alias("_own"),
         F.try_to_timestamp(F.trim(F.col("saved_timestamp"))).alias("_saved"),
         F.try_to_timestamp(F.trim(F.col("api_call_timestamp"))).alias("_called"),
         F.col("api_url").alias("_url"),
@@ -54,9 +58,9 @@ def landing_key() -> F.Column:
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per ``page_path``.  A page landed twice keeps its later
-    landing, as a second write to the same path replaces the first (see
-    ``landing_rank``).  The choice is a grouped max, combined per partition
+    """One row per ``page_path``.  A page landed twice keeps the landing
+    that belongs under its path, and of several such the later one, as a second
+    write replaces the first (see ``landing_rank``).  The choice is a grouped max, combined per partition
     before the shuffle."""
     cols = pages.columns
     best = F.max(F.struct(*landing_rank(pages), F.struct(*[F.col(c) for c in cols]).alias("_row"))).alias("_best")
