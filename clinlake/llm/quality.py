@@ -66,7 +66,10 @@ SIZE = (1 << BITS) + (1 << 16) + 2 * (BINS + 1)
 def fit(texts: list[str | None], grades: np.ndarray, steps: int = 200, rate: float = 0.3, decay: float = 2e-3) -> Model:
     """Maximum likelihood with a ridge penalty, by AdaGrad on all rows."""
     top = max(int(grades.max(initial=0)), 1)
-    text, bucket, value = features(texts)
+    parts = [(part.start, features(texts[part])) for part in words.pieces(pd.Series(texts, dtype=object), 1 << 20)]
+    text = np.concatenate([first + own[0] for first, own in parts] or [np.empty(0, dtype=np.int64)])
+    bucket, value = (np.concatenate([own[i] for _, own in parts] or [np.empty(0, dtype=t)]) for i, t in ((1, np.int64), (2, float)))
+    del parts
     used, bucket = np.unique(bucket, return_inverse=True)
     weights, memory = np.zeros(len(used)), np.full(len(used), 1e-8)
     reached = (grades[:, None] >= np.arange(1, top + 1)).astype(float)
