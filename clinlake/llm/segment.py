@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -251,7 +253,7 @@ def _search(lattice: Lattice, units: list[np.ndarray], keys: np.ndarray, k: int)
 def _ids(codes: np.ndarray, lattice: Lattice) -> np.ndarray:
     """Piece ids, with characters that take several bytes written out."""
     if not len(codes) or codes.max() < lattice.size:
-        return codes
+        return codes.astype(np.int32)
     out: list[int] = []
     for code in codes.tolist():
         if code < lattice.size:
@@ -265,11 +267,11 @@ def _ids(codes: np.ndarray, lattice: Lattice) -> np.ndarray:
 def segmentations(texts: list[str | None], keys: np.ndarray, lattice: Lattice, k: int) -> Iterator[tuple[int, int, np.ndarray, float, float]]:
     """(text, rank, ids, log-probability, inclusion) of k distinct sampled
     segmentations of each text, or of all if there are fewer."""
-    known: dict[str, int] = {}
+    known: dict[str, int] = defaultdict(count().__next__)
     units = []
     for text in texts:
         marked = SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE) if text else ""
-        units.append(np.array([known.setdefault(u, len(known)) for u in _UNIT.findall(marked)], dtype=np.int64))
+        units.append(np.fromiter(map(known.__getitem__, _UNIT.findall(marked)), dtype=np.int64))
     first = lattice.build(list(known))
     units = [first[u] for u in units]
     for i, paths in enumerate(_search(lattice, units, keys, k)):
