@@ -6,9 +6,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from clinlake.session import scratch_dir
+from clinlake.session import scratch_dir, ship_package
+
+#: Most bytes of text that a task hands to its Python worker at once.
+BATCH_BYTES = 8 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, and bound the batches
+    they get by size: a batch of many long texts would fill their memory."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

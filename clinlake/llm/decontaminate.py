@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm import words
-from clinlake.session import ship_package
+from clinlake.llm.batches import prepare_workers
 
 #: Words in a window; a shorter text is one window.
 WINDOW = 13
@@ -133,7 +133,7 @@ def contamination(
     must then be unique.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     items = benchmark.select(
         F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text")
@@ -168,7 +168,7 @@ def _cut(text: str, spans: list) -> str:
 def remove_spans(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the hit words cut out of their texts; ``found`` comes from
     ``contamination``.  Documents without hits pass unchanged."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, spans: pd.Series) -> pd.Series:

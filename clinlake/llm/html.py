@@ -24,9 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.llm.batches import prepare_workers
 from clinlake.llm.boosting import Boosted, fit
 from clinlake.llm.words import pieces
-from clinlake.session import ship_package
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<!--|<[!?][^>]*>""")
 _ATTRIBUTE = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
@@ -270,7 +270,7 @@ def extract_text(pages: DataFrame, scorer: Boosted, html_col: str = "html", text
     """Add ``text_col`` with the main text of every page, empty for a null page
     or one without text.  A column of that name is replaced."""
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(scorer)
 
     @F.pandas_udf("string")

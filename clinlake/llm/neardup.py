@@ -26,9 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm import words
-from clinlake.llm.batches import runs, stored
+from clinlake.llm.batches import prepare_workers, runs, stored
 from clinlake.llm.components import components
-from clinlake.session import ship_package
 
 U64 = np.uint64
 
@@ -256,7 +255,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     (the document is that least one).  Rows with a null id are left out; rows
     that repeat an id count as one document and share its fate.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).filter(
         "id IS NOT NULL"
     )

@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.llm.batches import prepare_workers
 from clinlake.llm.spans import SPANS, Span, outside
-from clinlake.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
 ORDER = {kind: i for i, kind in enumerate(KINDS)}
@@ -309,7 +309,7 @@ def find_personal_data(docs: DataFrame, model: Tagger, text_col: str = "text", n
     the order of KINDS, then by start.  Offsets count code points, the end
     exclusive.  A null or empty text has no spans."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def rows(spans: list[Span]) -> list[dict]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm import words
-from clinlake.session import ship_package
+from clinlake.llm.batches import prepare_workers
 
 BITS = 18
 #: Bins for the shares of repeated and of distinct words.
@@ -118,7 +118,7 @@ def grade_documents(docs: DataFrame, model: Model, least_grade: int, least_chanc
     ``least_chance``).  Null and empty texts are graded by the thresholds
     alone.  Columns of these names in ``docs`` are replaced."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("expected double, tail double")

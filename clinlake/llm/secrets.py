@@ -18,8 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.llm.batches import prepare_workers
 from clinlake.llm.spans import SPANS, Span, outside
-from clinlake.session import ship_package
 
 KINDS = ("assign", "access", "hex")
 
@@ -113,7 +113,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", name: str = "secrets")
     assignment outside those).  Offsets count code points, the end exclusive.
     A null or empty text has none.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.pandas_udf(SPANS)
     def scan(texts: pd.Series) -> pd.Series:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm import words
-from clinlake.session import ship_package
+from clinlake.llm.batches import prepare_workers
 
 U64 = np.uint64
 SPACE = "▁"
@@ -295,7 +295,7 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, k: int = 2, id
     pieces; rows with equal key and text get equal samples.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
     columns = [id_col, "sample", "pieces", "log_probability", "inclusion"]
 
