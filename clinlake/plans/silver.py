@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.operators import audit, history
-from clinlake.plans.ingest import SilverState, read_history, write_state
+from clinlake.plans.ingest import SilverState, newest_state, read_current, read_history, write_state
 from clinlake.plans.lakehouse import Lakehouse
 from clinlake.schemas import table_name
 from clinlake.sources.tables import table_replace, table_scan
@@ -18,11 +18,18 @@ def silver_refresh(
     spark: SparkSession, lake: Lakehouse, bronze: DataFrame, resource_type: str, as_of: datetime | Column
 ) -> DataFrame:
     """Clean, keep the latest row per id, hash and open versions at
-    ``as_of``; write the history (as version 0 of the type's Silver) and the
-    current snapshot, and append the table statistics to the stats log.
-    Rerunning with the same ``as_of`` gives the same rows."""
-    rows = history.scd2_initial_load(bronze, as_of)
-    state = SilverState(resource_type, 0)
+    ``as_of``; write the history and the current snapshot, and append the
+    table statistics to the stats log.  A history that the lakehouse already
+    holds is kept: the rows are merged into its newest state as the next one,
+    so closed versions stay and rerunning adds none."""
+    newest = newest_state(spark, lake, resource_type)
+    if newest is None:
+        state = SilverState(resource_type, 0)
+        rows = history.scd2_initial_load(bronze, as_of)
+    else:
+        state = SilverState(resource_type, newest.version + 1)
+        incoming = history.latest_per_key(bronze)
+        rows = history.scd2_merge(read_current(spark, lake, newest), incoming, as_of, check_unique=False, skip_stale=True)
     write_state(rows, lake, state)
     written = read_history(spark, lake, state)
     table_replace(history.current_snapshot(written), lake.snapshot(resource_type))
