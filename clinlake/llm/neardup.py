@@ -3,11 +3,11 @@
 Every document becomes the set of its five-word shingles.  Documents with
 equal sets are one from then on.  Each of several independent trees branches
 the sets by selected minwise tokens: a node splits its sets by the value of
-one or two of their minwise coordinates, on average 1/similarity branches per
-set, so similar sets keep meeting while others part.  Nodes that are small
-enough are compared exhaustively, first by signature, then on the full sets.
-Trees are repeated until a pair at the threshold is missed with a chance of
-about one in a thousand or less.
+one of their minwise coordinates, so similar sets keep meeting while others
+part.  Every split also parts some similar pairs, so a node is split only until
+its sets are few, and never so often that all trees together would miss a pair
+at the threshold with a chance of more than one in five thousand.  What is left in
+a node is compared exhaustively, first by signature, then on the full sets.
 
 What crosses the network is narrow: node keys for all documents, signatures
 for those that share a node, and full sets for those that resemble another
@@ -16,6 +16,7 @@ one there.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -30,6 +31,8 @@ from clinlake.llm.batches import prepare_workers, runs, stored
 from clinlake.llm.components import components
 
 U64 = np.uint64
+#: Largest chance that a pair at the threshold shares no node.
+MISSED = 2e-4
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,8 @@ class Join:
     independent trees.  ``coordinates``: minwise values per signature.
     ``depth``: coordinates that select a root node.  ``node_rows``: sets that
     one task branches in memory; a larger node is branched further by Spark.
-    ``leaf_rows``: a node of at most so many sets is compared exhaustively.
+    ``leaf_rows``: a node of at most so many sets is not split any more.
+    ``cluster_shingles``: shingles of the full sets that one task compares.
     ``slack``: how far a signature's estimate may fall short of the threshold
     (four standard deviations at 128 coordinates).
     """
@@ -51,11 +55,27 @@ class Join:
     depth: int = 2
     node_rows: int = 20_000
     leaf_rows: int = 512
+    cluster_shingles: int = 3 << 20
     slack: float = 0.13
 
+    @property
+    def deepest(self) -> int:
+        """Most coordinates that may split a node, see ``MISSED``."""
+        if self.percent >= 100:
+            return self.coordinates
+        together = 1 - MISSED ** (1 / self.trees)
+        return min(int(math.log(together) / math.log(self.percent / 100)), self.coordinates)
+
+    @property
+    def root(self) -> int:
+        """Coordinates that select a root node."""
+        return min(self.depth, self.deepest)
+
     def order(self, tree: int) -> np.ndarray:
-        """The coordinates in the order in which a tree selects them."""
-        return np.random.default_rng([11, tree]).permutation(self.coordinates)
+        """The coordinates in the order in which a tree selects them.  Trees
+        select different ones while there are enough, as shared ones would let
+        the same pairs be missed again."""
+        return np.roll(np.arange(self.coordinates), -tree * self.deepest)
 
 
 def _signatures(hashes: np.ndarray, offsets: np.ndarray, k: int) -> np.ndarray:
@@ -113,20 +133,30 @@ def _roots(batches: Iterator[pd.DataFrame], join: Join, depth: int) -> Iterator[
             yield pd.DataFrame({"id": batch["id"].to_numpy()[at], "tree": tree, "node": node})
 
 
-def _leaves(signatures: np.ndarray, rows: np.ndarray, order: np.ndarray, node: int, join: Join) -> Iterator[np.ndarray]:
-    """Branch a node until its sets are few or all coordinates are used."""
+def _leaves(signatures: np.ndarray, rows: np.ndarray, order: np.ndarray, join: Join) -> Iterator[np.ndarray]:
+    """Split a node until its sets are few or the coordinates in ``order`` are used."""
     if len(rows) < 2:
         return
     if len(rows) <= join.leaf_rows or not len(order):
         yield rows
         return
-    twice = (node * 0x9E3779B97F4A7C15 >> 40 & 0xFFFF) / 0x10000 < 100 / join.percent - 1
-    for i, c in enumerate(order[: 1 + twice]):
-        values = signatures[rows, c]
-        by = np.argsort(values, kind="stable")
-        for part in np.split(rows[by], np.flatnonzero(np.diff(values[by])) + 1):
-            child = (node * 31 + int(signatures[part[0], c]) * 7 + i + 1) & 0xFFFFFFFFFFFF
-            yield from _leaves(signatures, part, order[1 + twice :], child, join)
+    values = signatures[rows, order[0]]
+    by = np.argsort(values, kind="stable")
+    for part in np.split(rows[by], np.flatnonzero(np.diff(values[by])) + 1):
+        yield from _leaves(signatures, part, order[1:], join)
+
+
+def _dealt(members: np.ndarray, sizes: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """The members at once, or pairs of blocks of them if their sets are more
+    than ``most`` shingles, so that any two members still meet."""
+    block = np.cumsum(sizes) // max(most // 2, 1)
+    parts = np.split(members, np.flatnonzero(np.diff(block)) + 1)
+    if sizes.sum() <= most or len(parts) < 3:
+        yield members
+        return
+    for i, part in enumerate(parts):
+        for other in parts[i + 1 :]:
+            yield np.concatenate((part, other))
 
 
 def reach(n: int, near) -> np.ndarray:
@@ -159,13 +189,15 @@ def _clusters(batches: Iterator[pd.DataFrame], join: Join) -> Iterator[pd.DataFr
             names, found = [], []
         ids = group["id"].to_numpy()
         signatures = _unpack(group["signature"])
-        tree, node = int(group["tree"].iat[0]), int(group["node"].iat[0])
-        for leaf in _leaves(signatures, np.arange(len(ids)), join.order(tree)[join.depth :], node, join):
+        sizes = group["n_shingles"].to_numpy()
+        order = join.order(int(group["tree"].iat[0]))[join.root : join.deepest]
+        for leaf in _leaves(signatures, np.arange(len(ids)), order, join):
             own = signatures[leaf]
             label = reach(len(leaf), lambda i, rest: (own[rest] == own[i]).sum(axis=1) >= least)
             for head in np.flatnonzero(np.bincount(label) > 1):
-                members = np.unique(ids[leaf[label == head]])
-                if len(members) > 1:
+                rows = leaf[label == head]
+                every, first = np.unique(ids[rows], return_index=True)
+                for members in _dealt(every, sizes[rows[first]], join.cluster_shingles) if len(every) > 1 else ():
                     name = words.mix(words.mix(members.view(np.uint64)).sum(keepdims=True)).view(np.int64)
                     names.append(np.repeat(name, len(members)))
                     found.append(members)
@@ -194,14 +226,17 @@ def _links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFra
         start = np.concatenate(([0], np.cumsum(size)))
         names, code = np.unique(np.frombuffer(b"".join(group["shingles"]), dtype=np.uint64), return_inverse=True)
         marked = np.zeros(len(names), dtype=np.int32)
+        # The sets that are still to be reached, packed again whenever half of them are gone.
+        held, packed, first = np.arange(len(ids)), code, start[:-1]
 
         def near(i: int, rest: np.ndarray) -> np.ndarray:
+            nonlocal held, packed, first
+            if len(rest) * 2 <= len(held):
+                held, packed = rest, np.concatenate([code[start[j] : start[j + 1]] for j in rest])
+                first = np.cumsum(size[rest]) - size[rest]
             own = code[start[i] : start[i + 1]]
             marked[own] = 1
-            if len(rest) * 4 < len(ids):
-                shared = np.array([marked[code[start[j] : start[j + 1]]].sum() for j in rest])
-            else:
-                shared = np.add.reduceat(marked[code], start[:-1])[rest]
+            shared = np.add.reduceat(marked[packed], first)[np.searchsorted(held, rest)]
             marked[own] = 0
             return 100 * shared >= percent * (size[i] + size[rest] - shared)
 
@@ -212,7 +247,7 @@ def _links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFra
 
 
 def _crowded(nodes: DataFrame, counts: DataFrame, join: Join) -> DataFrame:
-    """Deal a node that no coordinate splits into blocks, and every pair of
+    """Deal a node that may not be split any more into blocks, and every pair of
     blocks into a node of its own, so that all of its pairs still meet."""
     blocks = F.ceil(2 * F.col("count") / join.node_rows)
     block = F.pmod(F.xxhash64("id"), blocks)
@@ -227,20 +262,20 @@ def _shared_nodes(sets: DataFrame, join: Join) -> DataFrame:
     """(id, tree, node) of sets that share a node of at most ``node_rows`` sets."""
     schema = "id long, tree int, node long"
     narrow = sets.select("id", "signature")
-    nodes = narrow.mapInPandas(partial(_roots, join=join, depth=join.depth), schema)
-    found = None
-    for depth in range(join.depth + 1, join.coordinates + 2):
+    nodes = narrow.mapInPandas(partial(_roots, join=join, depth=join.root), schema)
+    found, depth = None, join.root
+    while True:
         counts = nodes.groupBy("node").count().filter("count > 1")
         fit = nodes.join(counts.filter(F.col("count") <= join.node_rows), "node").select("id", "tree", "node")
         found = fit if found is None else found.union(fit)
         large = counts.filter(F.col("count") > join.node_rows)
         if large.isEmpty():
             return found
-        if depth > min(join.coordinates, 4 * join.depth + 32):
+        if depth == join.deepest:
             return found.union(_crowded(nodes, large, join))
+        depth += 1
         wide = nodes.join(large, "node").select("id", "tree").join(narrow, "id")
         nodes = stored(wide.mapInPandas(partial(_roots, join=join, depth=depth), schema), "nodes")
-    return found
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", join: Join = Join()) -> DataFrame:
@@ -265,7 +300,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = features.filter("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("head"))
     sets = features.filter("n_shingles > 0").join(groups.select(F.col("head").alias("id")), "id", "left_semi")
 
-    nodes = _shared_nodes(sets, join).join(sets.select("id", "signature"), "id")
+    nodes = _shared_nodes(sets, join).join(sets.select("id", "n_shingles", "signature"), "id")
     clusters = nodes.repartition("node").sortWithinPartitions("node").mapInPandas(
         partial(_clusters, join=join), "cluster long, id long"
     )

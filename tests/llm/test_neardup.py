@@ -51,6 +51,21 @@ def test_components_equal_exhaustive_comparison(spark, join):
     assert got == expected(rows)
 
 
+@pytest.mark.parametrize("join", [Join(), Join(node_rows=600, cluster_shingles=300_000)])
+def test_many_edits_of_one_template_are_all_linked(spark, join):
+    """Every edit resembles the template at 0.86 and the other edits at about 0.75."""
+    rng = random.Random(8)
+    template = [f"w{i}" for i in range(600)]
+    rows = [(0, " ".join(template))]
+    for i in range(1, 1501):
+        text = list(template)
+        for at in rng.sample(range(10, 590, 10), 9):
+            text[at] = f"edit{i}"
+        rows.append((i, " ".join(text)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), join=join)
+    assert found.filter("component_id = 0").count() == len(rows)
+
+
 def test_empty_table_and_null_ids(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).collect() == []
