@@ -32,8 +32,10 @@ U64 = np.uint64
 SPACE = "▁"
 #: Stands for a SPACE character of the text itself, which goes by its bytes.
 LITERAL = "\udc00"
-#: Runs that no piece reaches across; longer runs are cut.
-_UNIT = re.compile(f"{SPACE}{{1,16}}[^{SPACE}]{{0,24}}|[^{SPACE}]{{1,24}}")
+#: Words with the spaces before them.
+_UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+#: A longer unit is split where no piece reaches across.
+_LONG = 24
 _FACTOR = 0xC2B2AE3D27D4EB4F
 
 
@@ -78,6 +80,8 @@ class Lattice:
         weight /= weight.sum()
         self.rare = weight[-1] / 2
         self.longest = max(map(len, ranked))
+        self.pairs = {piece[i : i + 2] for piece in ranked for i in range(len(piece) - 1)}
+        self.by_word = not any(pair[1] == SPACE != pair[0] for pair in self.pairs)
         hashes = np.array([self._hash(piece) for piece in ranked], dtype=np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.weights = hashes[order], weight[order]
@@ -96,6 +100,17 @@ class Lattice:
     def _slot(hashes: np.ndarray) -> np.ndarray:
         return (hashes * U64(0x9E3779B97F4A7C15)) >> U64(44)
 
+    def units(self, text: str) -> list[str]:
+        """Cut a text at places that no piece reaches across."""
+        found = _UNIT.findall(text) if self.by_word else [text] if text else []
+        if max(map(len, found), default=0) <= _LONG:
+            return found
+        out = []
+        for unit in found:
+            cuts = [i for i in range(1, len(unit)) if unit[i - 1 : i + 1] not in self.pairs] if len(unit) > _LONG else []
+            out += [unit[a:b] for a, b in zip([0, *cuts], [*cuts, len(unit)])]
+        return out
+
     def build(self, units: list[str]) -> np.ndarray:
         """Lay out the lattices of ``units``; returns the first node of each."""
         chars = np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
@@ -124,25 +139,28 @@ class Lattice:
         order = np.argsort(start, kind="stable")
         start, stop, code, weight = start[order], stop[order], code[order], weight[order]
 
-        # Sum the chances from the ends of the units backwards.
-        left = (end - np.arange(len(chars))).astype(np.uint8)
+        # Sum the chances from the ends of the units backwards, as logarithms: those of long units are tiny.
+        left = end - np.arange(len(chars))
+        left = left.astype(np.min_scalar_type(int(left.max(initial=0))))
         by_left = np.argsort(left[start], kind="stable")
         cuts = np.searchsorted(left[start][by_left], np.arange(1, int(left.max(initial=0)) + 2))
-        mass, final = np.ones(len(chars) + 1), stop == end[start]
+        mass, final, log = np.zeros(len(chars) + 1), stop == end[start], np.log(weight)
         for low, high in zip(cuts, cuts[1:]):
             part = by_left[low:high]
             if len(part):
-                weight[part] *= np.where(final[part], 1, mass[stop[part]])
+                own = log[part] + np.where(final[part], 0, mass[stop[part]])
                 first = np.flatnonzero(np.diff(start[part], prepend=-1))
-                mass[start[part[first]]] = np.add.reduceat(weight[part], first)
-        chance = weight / mass[start]
+                most = np.maximum.reduceat(own, first)
+                above = np.exp(own - np.repeat(most, np.diff(np.append(first, len(part)))))
+                log[part], mass[start[part[first]]] = own, most + np.log(np.add.reduceat(above, first))
+        self.log = np.minimum(log - mass[start], 0)
+        chance = np.exp(self.log)
         running = np.cumsum(chance)
         first = np.flatnonzero(np.diff(start, prepend=-1))
         base = np.repeat(running[first] - chance[first], np.diff(np.append(first, len(start))))
         self.reached = start + np.minimum(running - base, 1)
         self.reached[np.append(first, len(start))[1:] - 1] = np.arange(1, len(first) + 1)
         self.first, self.start, self.code, self.ahead = first, start, code, np.where(final, -1, stop)
-        self.log = np.log(np.minimum(chance, 1))
         return np.cumsum(sizes) - sizes
 
     def edges_of(self, edge: int) -> np.ndarray:
@@ -271,7 +289,7 @@ def segmentations(texts: list[str | None], keys: np.ndarray, lattice: Lattice, k
     units = []
     for text in texts:
         marked = SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE) if text else ""
-        units.append(np.fromiter(map(known.__getitem__, _UNIT.findall(marked)), dtype=np.int64))
+        units.append(np.fromiter(map(known.__getitem__, lattice.units(marked)), dtype=np.int64))
     first = lattice.build(list(known))
     units = [first[u] for u in units]
     for i, paths in enumerate(_search(lattice, units, keys, k)):

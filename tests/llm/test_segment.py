@@ -38,3 +38,20 @@ def test_samples_follow_the_lattice():
     for path, p in chance.items():
         assert abs(first[path] / n - p) < 0.02
         assert abs(estimate[path] - p) < 0.03
+
+
+def test_pieces_anywhere_in_a_long_run_are_sampled():
+    pieces = ("<unk>", *(f"<0x{i:02X}>" for i in range(256)), "▁", "a", "b", "c", "ab", "cd")
+    lattice = segment.Lattice(segment.Vocabulary(pieces, 1, 1))
+    for before in (*range(20, 30), 5000):
+        found = list(segment.segmentations(["c" * before + "ab" + "c" * 40], np.array([before], dtype=np.uint64), lattice, 3))
+        assert sorted(pieces.index("ab") in ids for _, _, ids, _, _ in found) == [False, True]
+        assert abs(sum(np.exp(log) for _, _, _, log, _ in found) - 1) < 1e-6
+    assert lattice.units("▁" + "c" * 30 + "ab") == ["▁", *"c" * 30, "ab"]
+
+
+def test_long_units_keep_their_chances():
+    pieces = ("<unk>", *(f"<0x{i:02X}>" for i in range(256)), "▁", "a", "aa")
+    lattice = segment.Lattice(segment.Vocabulary(pieces, 1, 1))
+    found = list(segment.segmentations(["a" * 3000], np.array([1], dtype=np.uint64), lattice, 2))
+    assert len(found) == 2 and all(np.isfinite(log) and 0 <= inclusion <= 1 for *_, log, inclusion in found)
