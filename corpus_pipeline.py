@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinlake.llm import decontaminate, neardup, pii, quality, segment
 from clinlake.llm.batches import stored
@@ -24,9 +25,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    kept = neardup.near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near-duplicates: the one with the least
+    id, or any if none has an id.  Texts without words are no duplicates, but of
+    rows that repeat an id and such a text one is kept."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    found = neardup.near_duplicates(rows, "_row").select("_row", "component_id")
+    blank = F.when(F.col("doc_id").isNotNull() & ~F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)), F.struct("doc_id", "text"))
+    groups = rows.select("_row", "doc_id", blank.alias("blank")).join(found, "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.groupBy("blank", F.when(F.col("blank").isNull(), F.col("component_id"))).agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
