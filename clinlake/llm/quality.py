@@ -22,6 +22,8 @@ from clinlake.llm.batches import prepare_workers
 BITS = 18
 #: Bins for the shares of repeated and of distinct words.
 BINS = 20
+#: Least chi-square statistic between a word and the grades for the word to count.
+TELLING = 40.0
 
 
 @dataclass(frozen=True)
@@ -63,13 +65,19 @@ def features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 SIZE = (1 << BITS) + (1 << 16) + 2 * (BINS + 1)
 
 
-def fit(texts: list[str | None], grades: np.ndarray, steps: int = 200, rate: float = 0.3, decay: float = 2e-3) -> Model:
+def fit(texts: list[str | None], grades: np.ndarray, steps: int = 200, rate: float = 0.3, decay: float = 2e-4) -> Model:
     """Maximum likelihood with a ridge penalty, by AdaGrad on all rows."""
     top = max(int(grades.max(initial=0)), 1)
     parts = [(part.start, features(texts[part])) for part in words.pieces(pd.Series(texts, dtype=object), 1 << 20)]
     text = np.concatenate([first + own[0] for first, own in parts] or [np.empty(0, dtype=np.int64)])
     bucket, value = (np.concatenate([own[i] for _, own in parts] or [np.empty(0, dtype=t)]) for i, t in ((1, np.int64), (2, float)))
     del parts
+    # Words that are spread over the grades as by chance would explain the sample, but no other text.
+    seen = np.stack([np.bincount(bucket[grades[text] == g], minlength=SIZE) for g in range(top + 1)])
+    by_chance = seen.sum(axis=0) * np.bincount(grades, minlength=top + 1)[:, None] / max(len(grades), 1)
+    telling = ((seen - by_chance) ** 2 / np.maximum(by_chance, 1e-9)).sum(axis=0) >= TELLING
+    telling[1 << BITS :] = True
+    text, bucket, value = (column[telling[bucket]] for column in (text, bucket, value))
     used, bucket = np.unique(bucket, return_inverse=True)
     weights, memory = np.zeros(len(used)), np.full(len(used), 1e-8)
     reached = (grades[:, None] >= np.arange(1, top + 1)).astype(float)
@@ -104,15 +112,22 @@ def fit(texts: list[str | None], grades: np.ndarray, steps: int = 200, rate: flo
 
 
 def fit_on(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "grade", rows: int = 8000) -> Model:
-    """Fit on at most ``rows`` rated documents, taken by the hash of their id."""
+    """Fit on at most ``rows`` rated documents, taken by the hash of their id.
+    Every grade gets an equal part of them; what a rare one leaves goes to the
+    others."""
     rated = ratings.select(F.col(id_col).alias("_id"), F.col(grade_col).cast("int").alias("_grade")).dropna().dropDuplicates(["_id"])
-    chosen = rated.orderBy(F.xxhash64("_id")).limit(rows)
+    counts = sorted((r["count"], r["_grade"]) for r in rated.groupBy("_grade").count().collect())
+    chosen = rated.limit(0)
+    for i, (n, grade) in enumerate(counts):
+        part = min(n, rows // (len(counts) - i))
+        rows -= part
+        chosen = chosen.union(rated.filter(F.col("_grade") == grade).orderBy(F.xxhash64("_id")).limit(part))
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("text"))
     table = texts.join(F.broadcast(chosen), "_id").dropDuplicates(["_id"]).orderBy("_id").toPandas()
     return fit([t if isinstance(t, str) else None for t in table["text"]], table["_grade"].to_numpy(dtype=np.int64))
 
 
-def grade_documents(docs: DataFrame, model: Model, least_grade: int, least_chance: float = 0.4, text_col: str = "text") -> DataFrame:
+def grade_documents(docs: DataFrame, model: Model, least_grade: int, least_chance: float = 0.5, text_col: str = "text") -> DataFrame:
     """Add to every document expected_grade, tail_probability (the chance that
     its grade is ``least_grade`` or more) and accepted (that chance is at least
     ``least_chance``).  Null and empty texts are graded by the thresholds

@@ -43,3 +43,19 @@ def test_odd_texts_and_tables(spark):
     assert quality.grade_documents(docs.limit(0), model, 1).collect() == []
     unfitted = quality.fit_on(docs, ratings.limit(0))
     assert quality.grade_documents(docs, unfitted, 1).count() == 64
+
+
+def test_few_telling_words_among_many_rare_ones():
+    """Made-up texts: one in ten holds one of ten words that mark grade 1."""
+    rng = np.random.default_rng(4)
+
+    def draw(n):
+        grades = np.where(np.arange(n) % 10 == 0, 1, 2)
+        rows = [[f"w{int(x)}" for x in 30_000 * rng.random(150) ** 2] for _ in range(n)]
+        return [" ".join([*row, f"slur{rng.integers(10)}"] if g == 1 else row) for row, g in zip(rows, grades)], grades
+
+    model = quality.fit(*draw(3000))
+    texts, grades = draw(600)
+    text, bucket, value = quality.features(texts)
+    good = model.tails(np.bincount(text, value * model.weights[bucket], minlength=len(texts)))[:, 1] >= 0.5
+    assert good[grades == 2].mean() > 0.95 and good[grades == 1].mean() < 0.15
