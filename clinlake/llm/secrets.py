@@ -33,7 +33,8 @@ SENSITIVE = {
     "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "pass": 2, "secret": 3, "token": 3, "apikey": 3,
     "credential": 3, "credentials": 3, "key": 2, "private": 1, "access": 1, "auth": 2, "bearer": 2, "signing": 1,
 }
-_HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "auth", "bearer")
+#: A text without any of these has no sensitive name.
+_HINTS = tuple(part for part in SENSITIVE if not any(other in part for other in SENSITIVE if other != part))
 
 _SIGN = re.compile(r":=|=>|==?|:")
 _NAME = re.compile(r"""([A-Za-z_$][\w.$-]*)["'\]]{0,2}[ \t]{0,8}$""", re.ASCII)

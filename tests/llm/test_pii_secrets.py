@@ -64,6 +64,7 @@ def test_known_secrets_and_assignments(spark):
         f'seed = "{key}"\nclient.credential = seed': ["literal"],
         f'{{"privateKey": "{key}"}}': ["literal"],
         f'title = "{key}"': [],
+        f"signing = '{key}Qw8Er2Ty'": ["literal"],
         'auth_key = "${AUTH_KEY}"': [],
         "token: abc": [],
         "": [],
