@@ -35,6 +35,8 @@ _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content is not text of the page.
 HIDDEN = frozenset("script style noscript template title textarea select svg iframe object math button".split())
 _CLOSE = {tag: re.compile(f"</{tag}", re.IGNORECASE | re.ASCII) for tag in HIDDEN}
+#: The end of a start tag that is its element's end, too; a slash in a bare attribute value is part of that value.
+_EMPTY = re.compile(r"""(?<!\S)/$|["']/$|(?:^|\s)[^\s"'=]+/$""")
 #: Elements that run within a line of text.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split()
@@ -115,6 +117,8 @@ def read(source: str) -> Page:
                 at = len(source) if end < 0 else end + 3
             continue
         tag, closing = m[2].lower(), bool(m[1])
+        if tag in ("svg", "math") and _EMPTY.search(m[3]):
+            continue
         if tag in HIDDEN and not closing:
             end = _CLOSE[tag].search(source, at)
             at = end.start() if end else len(source)

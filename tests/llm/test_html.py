@@ -22,3 +22,8 @@ def test_choice_has_no_chosen_element_in_a_dropped_one():
     page = html.read("<div><section><p>a</p></section><aside><p>b</p></aside></div>")
     chosen = html.choose(page, [0, -1, -1, 3, -9, 2])
     assert chosen == [True, True, True, True, False, False]
+
+
+def test_text_after_a_self_closed_drawing():
+    for tag in ("<svg/>", '<svg class="icon"/>', "<math />", "<svg hidden/>", "<svg href=a/>b</svg>"):
+        assert ["".join(parts) for _, parts in html.read(f"<p>{tag}The story</p>").blocks] == ["The story"]
