@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import decontaminate, html, neardup, neighbours, pii, quality, secrets, segment, urlfilter, warc
+from clinlake.llm import decontaminate, html, neardup, neighbours, pii, quality, secrets, segment, toxicity, urlfilter, warc
 from clinlake.llm.spans import count_of, listed
 from clinlake.session import scratch_dir
 
@@ -129,3 +129,13 @@ def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate component of every document; one of each is kept."""
     return neardup.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic.  The labels of a fifth of the
+    documents are held out, to measure the scores on."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    examples = toxicity.fit_on(docs, _table(spark, tables_dir, "labels").filter(~held_out))
+    scored = toxicity.score_documents(docs, examples)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
