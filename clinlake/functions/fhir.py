@@ -1,8 +1,8 @@
 """FHIR datatypes as Spark schemas and null-safe column expressions.
 
 A resource is kept as JSON text and parsed once with ``from_json`` into the
-declared struct below.  Numbers are declared as strings so ``170`` and
-``72.0`` stay distinct, and nested objects read into string fields keep every
+declared struct below.  Numbers are read as text, so ``72``, ``72.0`` and
+``72.00`` stay distinct, and nested objects read into string fields keep every
 field as compact JSON.
 """
 
@@ -18,7 +18,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from clinlake.functions.text import col_of, or_else, reference_id, strip_ws
+from clinlake.functions.json_text import numbers_as_text
+from clinlake.functions.text import col_of, or_else, reference_id
 
 S = StringType()
 
@@ -97,7 +98,7 @@ def entry_resource(entry: Column | str) -> Column:
 
 def parse_resource(text: Column | str) -> Column:
     """Parse resource JSON text into ``RESOURCE_SCHEMA``."""
-    return F.from_json(col_of(text), RESOURCE_SCHEMA, JSON_OPTIONS)
+    return F.from_json(numbers_as_text(text), RESOURCE_SCHEMA, JSON_OPTIONS)
 
 
 def object_keys(text: Column | str) -> Column:
@@ -126,12 +127,11 @@ def human_name(name: Column) -> tuple[Column, Column, Column]:
     """(given_name, family_name, full_name) of one HumanName.
 
     Given names are joined by single spaces (``""`` when there are none).  The
-    full name joins the non-empty parts with a space, strips surrounding white
-    space and is null when nothing is left."""
+    full name joins the non-empty parts with a space and is null when there are
+    none."""
     given = F.coalesce(F.array_join(name["given"], " "), F.lit(""))
     family = name["family"]
-    joined = F.concat_ws(" ", F.nullif(given, F.lit("")), F.nullif(family, F.lit("")))
-    full = F.nullif(strip_ws(joined), F.lit(""))
+    full = F.nullif(F.concat_ws(" ", F.nullif(given, F.lit("")), F.nullif(family, F.lit(""))), F.lit(""))
     return given, family, full
 
 

@@ -23,9 +23,9 @@ from clinlake.functions.fhir import (
     parse_resource,
     ref_parts,
 )
-from clinlake.functions.text import iso_utc, parse_instant
+from clinlake.functions.text import iso_utc, parse_instant, strip_ws
 from clinlake.schemas import BRONZE_SUFFIX, FLAT_COLUMNS, check_type
-from clinlake.sources.pages import bundle_entries, distinct_pages, request_summary
+from clinlake.sources.pages import bundle_entries, distinct_pages, distinct_search_pages, request_summary
 
 
 def _prefix(r: Column, resource_type: str) -> dict[str, Column]:
@@ -47,7 +47,7 @@ def patient_columns(r: Column, keys: Column) -> dict[str, Column]:
         "birth_date": r["birthDate"],
         "family_name": family,
         "given_name": given,
-        "full_name": full,
+        "full_name": F.nullif(strip_ws(full), F.lit("")),
         # the first telecom value, whatever its system
         "phone": first(r["telecom"])["value"],
         "city": address["city"],
@@ -169,7 +169,7 @@ def search_lineage(
     the save time to the latest time a page was stored; load time equals save
     time.  Both can be given as columns over the per-search aggregate
     (``first_call``, ``last_call``, ``last_saved`` timestamps)."""
-    distinct = pages if deduped else distinct_pages(pages)
+    distinct = pages if deduped else distinct_search_pages(pages)
     summary = request_summary(distinct, deduped=True)
     times = (
         distinct.filter(~F.lower(F.col("page_path")).endswith(".xml"))
@@ -206,11 +206,11 @@ def bronze_records(
     when ``run_id`` is None): the flat columns, ``raw_json`` (the resource as
     JSON text) and the lineage columns, one set of values per search.
 
-    The per-search lineage is one small row per search and is broadcast to the
-    entry rows, so the entry rows are never shuffled for it."""
+    Pages are told apart by run, type and page number, whatever path they were
+    landed under.  ``deduped`` says that ``pages`` holds each of them once."""
     check_type(resource_type)
-    distinct = pages if deduped else distinct_pages(pages)
-    p = distinct.filter(F.col("resource") == resource_type)
+    own = pages.filter(F.col("resource") == resource_type)
+    p = own if deduped else distinct_search_pages(own)
     if run_id is not None:
         p = p.filter(F.col("run_id") == run_id)
     flat = flatten_resources(
@@ -219,7 +219,7 @@ def bronze_records(
         keep=("raw_json", "run_id", "resource"),
     )
     lineage = search_lineage(p, extraction, saved, deduped=True)
-    joined = flat.join(F.broadcast(lineage), ["run_id", "resource"], "inner")
+    joined = flat.join(lineage, ["run_id", "resource"], "inner")
     return joined.select(*FLAT_COLUMNS[resource_type], *BRONZE_SUFFIX)
 
 

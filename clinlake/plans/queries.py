@@ -496,7 +496,7 @@ def patient_activity_from_pages(spark: SparkSession, tables_dir: str) -> DataFra
     """From raw pages alone: flatten each type, keep the latest row per id,
     and count each current patient's encounters, observations and
     conditions."""
-    pages = page_ops.distinct_pages(read_pages(spark, tables_dir))
+    pages = page_ops.distinct_search_pages(read_pages(spark, tables_dir))
     latest = {t: history.latest_per_key(flatten.bronze_records(pages, t, deduped=True)) for t in RESOURCE_TYPES}
     dim = latest["Patient"].withColumnRenamed("resource_id", "patient_id")
     return marts.patient_summary(dim, latest["Encounter"], latest["Observation"], latest["Condition"])
@@ -633,3 +633,11 @@ def latest_observation_per_patient_code(spark: SparkSession, tables_dir: str) ->
     return marts.latest_observation_per_patient_code(
         marts.fact_observation(current_silver(spark, tables_dir, "Observation"))
     )
+
+
+@report
+def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every time slice of the recorded search service answers."""
+    from clinlake.plans.initial import initial_load as load
+
+    return load(spark, lakehouse_for(spark), spark.read.parquet(f"{tables_dir}/load_responses.parquet"))

@@ -174,7 +174,7 @@ BUNDLE_SCHEMA = StructType(
         StructField("resourceType", StringType(), True),
         StructField("id", StringType(), True),
         StructField("type", StringType(), True),
-        StructField("total", LongType(), True),
+        StructField("total", StringType(), True),
         StructField(
             "link",
             ArrayType(StructType([StructField("relation", StringType()), StructField("url", StringType())])),

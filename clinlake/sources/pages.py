@@ -9,12 +9,17 @@ survive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions.fhir import entry_resource
+from clinlake.functions.json_text import MARK, mark_numbers, restore_numbers
+from clinlake.functions.text import parse_instant
 from clinlake.schemas import BUNDLE_SCHEMA, SEARCH_PAGES_SCHEMA
 
+#: What tells the pages of searches apart.
+SEARCH_PAGE = ("run_id", "resource", "page_no")
+
 PAGE_KEY = ("run_id", "resource", "page_no", "page_path", "api_url", "api_call_timestamp", "saved_timestamp")
 
 
@@ -67,6 +72,14 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.groupBy(F.col("page_path").alias("_page")).agg(best).select(*[F.col("_best._row")[c].alias(c) for c in cols])
 
 
+def distinct_search_pages(pages: DataFrame) -> DataFrame:
+    """One row per page of a search (run, type and page number), whatever path
+    it was landed under: the one saved last, then the greatest body."""
+    latest = [parse_instant("saved_timestamp").desc_nulls_last(), F.col("bundle").desc_nulls_last(), F.col("page_path")]
+    ranked = pages.withColumn("_rank", F.row_number().over(Window.partitionBy(*SEARCH_PAGE).orderBy(*latest)))
+    return ranked.filter("_rank = 1").drop("_rank")
+
+
 def json_pages(pages: DataFrame, deduped: bool = False) -> DataFrame:
     """Distinct pages whose body is a JSON Bundle.  Pass ``deduped=True``
     for pages that already went through ``distinct_pages``."""
@@ -81,8 +94,10 @@ def xml_pages(pages: DataFrame, deduped: bool = False) -> DataFrame:
 
 
 def parsed_pages(pages: DataFrame, deduped: bool = False) -> DataFrame:
-    """Distinct JSON pages with the Bundle parsed into ``b``."""
-    return json_pages(pages, deduped).withColumn("b", F.from_json("bundle", BUNDLE_SCHEMA, {"mode": "PERMISSIVE"}))
+    """Distinct JSON pages with the Bundle parsed into ``b``, in which numbers
+    are marked (see ``json_text``)."""
+    parsed = F.from_json(mark_numbers("bundle"), BUNDLE_SCHEMA, {"mode": "PERMISSIVE"})
+    return json_pages(pages, deduped).withColumn("b", parsed)
 
 
 def next_link(b) -> F.Column:
@@ -100,18 +115,19 @@ def page_manifest(pages: DataFrame) -> DataFrame:
         "page_no",
         next_link(p["b"]).alias("next_url"),
         F.coalesce(F.size(p["b"]["entry"]).cast("long"), F.lit(0).cast("long")).alias("entries"),
-        p["b"]["total"].alias("declared_total"),
+        F.translate(p["b"]["total"], MARK, "").try_cast("long").alias("declared_total"),
     ).withColumn("entries", F.when(F.col("entries") < 0, F.lit(0).cast("long")).otherwise(F.col("entries")))
 
 
 def bundle_entries(pages: DataFrame, deduped: bool = False) -> DataFrame:
     """One row per entry of every distinct JSON page, pages without entries
     giving none.  ``resource_json`` is the entry's resource text (its
-    ``resource`` object, or the entry itself when it is bare)."""
+    ``resource`` object, or the entry itself when it is bare).  Numbers keep
+    their text.  A column ``landing_key`` of the pages is carried along."""
     p = parsed_pages(pages, deduped)
-    exploded = p.select(*PAGE_KEY, F.posexplode(p["b"]["entry"]).alias("entry_no", "entry"))
-    res = entry_resource("entry")
-    typed = exploded.withColumn("resource_json", res)
+    landing = [name for name in ("landing_key",) if name in pages.columns]
+    exploded = p.select(*PAGE_KEY, *landing, F.posexplode(p["b"]["entry"]).alias("entry_no", "entry"))
+    typed = exploded.withColumn("resource_json", restore_numbers(entry_resource("entry")))
     return typed.select(
         "page_path",
         "run_id",
@@ -120,11 +136,12 @@ def bundle_entries(pages: DataFrame, deduped: bool = False) -> DataFrame:
         F.col("entry_no").cast("int").alias("entry_no"),
         F.get_json_object("resource_json", "$.resourceType").alias("stated_type"),
         F.get_json_object("resource_json", "$.id").alias("resource_id"),
-        "entry",
+        restore_numbers("entry").alias("entry"),
         "resource_json",
         "api_url",
         "api_call_timestamp",
         "saved_timestamp",
+        *landing,
     )
 
 
@@ -160,10 +177,10 @@ def request_summary(pages: DataFrame, deduped: bool = False) -> DataFrame:
 
     The grouping pre-aggregates on each partition and collects at most three
     URLs per search, so a search of any size stays one small row."""
-    p = json_pages(pages, deduped).select("run_id", "resource", "page_no", "page_path", "api_url")
+    p = json_pages(pages, deduped).select("run_id", "resource", "page_no", "api_url")
     g = p.groupBy("run_id", "resource").agg(
         F.sort_array(F.collect_list(F.when(F.col("page_no") < 3, F.struct("page_no", "api_url")))).alias("first"),
-        F.count_distinct("page_path").alias("pages"),
+        F.count(F.lit(1)).alias("pages"),
         F.min_by("api_url", "page_no").alias("first_url"),
     )
     params = query_params(F.col("first_url"))

@@ -2,7 +2,7 @@
 
 Each micro-batch drops pages it has seen before (within the batch and in
 earlier batches' page index), then writes two parts under its own batch id:
-the page index (page metadata, no body) and the flattened entry rows.  Both
+the page index and the flattened entry rows of new pages.  Both
 writes replace their batch-id folder, so a micro-batch replayed after a crash
 rewrites the same folders, and the anti-join only looks at batches before
 the current one, so a replay never hides its own pages.  The checkpoint
@@ -18,11 +18,12 @@ arrival order.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import IntegerType, LongType, StringType
 
+from clinlake.functions.text import parse_instant
 from clinlake.operators import flatten
 from clinlake.schemas import (
     BRONZE_SUFFIX,
@@ -33,9 +34,10 @@ from clinlake.schemas import (
     check_type,
     flat_schema,
 )
-from clinlake.sources.pages import body_digest, bundle_entries, landing_key, landing_rank
+from clinlake.sources.pages import SEARCH_PAGE, bundle_entries, landing_key
 
-INDEX_COLUMNS = ("page_path", "run_id", "resource", "page_no", "api_url", "api_call_timestamp", "saved_timestamp")
+INDEX_COLUMNS = ("page_path", *SEARCH_PAGE, "api_url", "api_call_timestamp", "saved_timestamp", "landing_key")
+LANDING = [*SEARCH_PAGE, "landing_key"]
 
 
 def _paths(root: str) -> tuple[str, str]:
@@ -46,34 +48,30 @@ def _seen_landings(spark: SparkSession, index_path: str, batch_id: int) -> DataF
     try:
         idx = spark.read.parquet(index_path)
     except AnalysisException:
-        return spark.createDataFrame([], "page_path string, landing_key string")
-    return idx.filter(F.col("batch_id") < batch_id).select("page_path", "landing_key")
+        return spark.createDataFrame([], "run_id string, resource string, page_no int, landing_key string")
+    return idx.filter(F.col("batch_id") < batch_id).select(*LANDING)
 
 
 def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Write one micro-batch's new landings and their flattened rows.
 
-    A landing repeated exactly (same path and body digest) is skipped; a later
-    landing of a path with other content is kept, and ``streamed_bronze``
-    picks each path's winning landing the way ``distinct_pages`` does."""
+    A landing repeated exactly (same search, page number and body) is skipped; a
+    page landed again with another body is kept, and ``streamed_bronze`` picks
+    the one that ``distinct_search_pages`` would.  The index holds the bodies in
+    a column that is read only where save times leave that open."""
     spark = batch.sparkSession
     index_path, entries_path = _paths(root)
-    keyed = batch.withColumns({"landing_key": landing_key(), "body_digest": body_digest()}).dropDuplicates(
-        ["page_path", "landing_key"]
-    )
-    new = keyed.join(_seen_landings(spark, index_path, batch_id), ["page_path", "landing_key"], "left_anti")
-    index = new.select(*INDEX_COLUMNS, "landing_key", "body_digest", F.lit(batch_id).cast(LongType()).alias("batch_id"))
+    # Of exact repeats the latest save time counts, in this batch and over all of them.
+    latest = Window.partitionBy(*LANDING).orderBy(parse_instant("saved_timestamp").desc_nulls_last(), "page_path")
+    keyed = batch.withColumn("landing_key", landing_key()).withColumn("_rank", F.row_number().over(latest)).filter("_rank = 1").drop("_rank")
+    index = keyed.select(*INDEX_COLUMNS, "bundle", F.lit(batch_id).cast(LongType()).alias("batch_id"))
     index.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(index_path)
+    new = keyed.join(_seen_landings(spark, index_path, batch_id), LANDING, "left_anti")
     # The batch's entries feed four projections; keep them for this batch only.
-    entries = (
-        bundle_entries(new, deduped=True)
-        .join(new.select("page_path", "landing_key"), "page_path")
-        .withColumn("raw_json", F.col("resource_json"))
-        .persist()
-    )
+    entries = bundle_entries(new, deduped=True).withColumn("raw_json", F.col("resource_json")).persist()
     try:
         for t in RESOURCE_TYPES:
-            flat = flatten.flatten_resources(entries, t, keep=("raw_json", "run_id", "resource", "page_path", "landing_key"))
+            flat = flatten.flatten_resources(entries, t, keep=("raw_json", *LANDING))
             (
                 flat.withColumn("batch_id", F.lit(batch_id).cast(LongType()))
                 .write.mode("overwrite")
@@ -108,28 +106,30 @@ def start_bronze_ingest(
 
 
 def winning_landings(spark: SparkSession, root: str) -> DataFrame:
-    """Per page path, the landing ``distinct_pages`` would keep."""
-    index = spark.read.parquet(_paths(root)[0]).drop("batch_id")
-    cols = index.columns
-    best = F.max(F.struct(*landing_rank(index), F.struct(*[F.col(c) for c in cols]).alias("_row"))).alias("_best")
-    return index.groupBy("page_path").agg(best).select(*[F.col("_best._row")[c].alias(c) for c in cols])
+    """Per page of a search, the landing that ``distinct_search_pages`` would keep."""
+    stored = spark.read.parquet(_paths(root)[0])
+    last = Window.partitionBy(*SEARCH_PAGE).orderBy(parse_instant("saved_timestamp").desc_nulls_last())
+    newest = stored.select(*INDEX_COLUMNS).withColumn("_rank", F.rank().over(last)).filter("_rank = 1").drop("_rank")
+    newest = newest.dropDuplicates(LANDING)
+    bodies = newest.groupBy(*SEARCH_PAGE).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    greatest = stored.join(bodies, [*SEARCH_PAGE]).join(newest.select(*LANDING), LANDING, "left_semi")
+    greatest = greatest.groupBy(*SEARCH_PAGE).agg(F.max_by("landing_key", "bundle").alias("chosen"))
+    chosen = newest.join(greatest, [*SEARCH_PAGE], "left")
+    return chosen.filter(F.col("chosen").isNull() | (F.col("chosen") == F.col("landing_key"))).drop("chosen")
 
 
 def streamed_bronze(spark: SparkSession, root: str, resource_type: str) -> DataFrame:
-    """Bronze rows of one type written by the stream: the rows of each page
-    path's winning landing, with the lineage of their whole search."""
+    """Bronze rows of one type written by the stream: the rows of each page's
+    winning landing, with the lineage of their whole search."""
     check_type(resource_type)
-    entries_path = _paths(root)[1]
-    schema = flat_schema(resource_type)
-    for name in ("raw_json", "run_id", "resource", "page_path", "landing_key"):
-        schema = schema.add(name, StringType())
+    schema = flat_schema(resource_type).add("raw_json", StringType())
+    schema = schema.add("run_id", StringType()).add("resource", StringType()).add("page_no", IntegerType()).add("landing_key", StringType())
     try:
-        rows = spark.read.schema(schema).parquet(f"{entries_path}/{resource_type.lower()}")
+        rows = spark.read.schema(schema).parquet(f"{_paths(root)[1]}/{resource_type.lower()}")
         winners = winning_landings(spark, root)
     except AnalysisException:
         return spark.createDataFrame([], bronze_schema(resource_type))
     own = winners.filter(F.col("resource") == resource_type)
-    kept = rows.join(own.select("page_path", "landing_key"), ["page_path", "landing_key"], "left_semi")
-    lineage = flatten.search_lineage(own.withColumn("bundle", F.lit(None).cast("string")), deduped=True)
-    joined = kept.join(F.broadcast(lineage), ["run_id", "resource"], "inner")
+    kept = rows.join(own.select(*LANDING), LANDING, "left_semi")
+    joined = kept.join(flatten.search_lineage(own, deduped=True), ["run_id", "resource"], "inner")
     return joined.select(*FLAT_COLUMNS[resource_type], *BRONZE_SUFFIX)

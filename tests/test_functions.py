@@ -85,7 +85,7 @@ def test_human_name(spark):
         ("Ann", None, "Ann"),
         ("", None, None),
         ("", None, None),
-        ("\tLéa", "Mensah", "Léa Mensah"),
+        ("\tLéa", "Mensah", "\tLéa Mensah"),
     ]
 
 

@@ -54,3 +54,25 @@ def test_stream_upsert_keeps_latest_with_late_and_repeated_rows(spark, tmp_dir):
     everything = spark.createDataFrame(new + late + new, schema)
     expected = history.latest_per_key(everything).collect()
     assert sorted(map(tuple, read_current(spark, path, schema).collect())) == sorted(map(tuple, expected))
+
+
+def test_pages_are_told_apart_by_search_and_number(spark, tmp_dir):
+    """Two pages under one path both count; one page under two paths, or landed
+    again with another body, counts once, as it was saved last."""
+    early, late = "2026-06-21T06:00:01+00:00", "2026-06-21T06:00:02+00:00"
+    p0 = page(RUN, "Observation", 0, [obs(1, 1), obs(2, 2)], saved_timestamp=early)
+    same_path = {**page(RUN, "Observation", 1, [obs(2, 2), obs(3, 3)], saved_timestamp=early), "page_path": p0["page_path"]}
+    other_path = {**p0, "page_path": "observation/2026/06/21/again.json"}
+    replaced = page(RUN, "Observation", 2, [obs(4, 4)], saved_timestamp=early)
+    latest = page(RUN, "Observation", 2, [obs(5, 5)], saved_timestamp=late)
+    tied = page(RUN, "Observation", 2, [obs(6, 6)], saved_timestamp=late)
+    pages = pages_frame(spark, [p0, same_path, other_path, replaced, latest, tied])
+    last = max(latest["bundle"], tied["bundle"])
+    rows = flatten.bronze_records(pages, "Observation").collect()
+    ids = sorted(r["resource_id"] for r in rows)
+    assert ids == ["1", "2", "2", "3", "5" if last == latest["bundle"] else "6"]
+    source, out, ckpt = (os.path.join(tmp_dir, x) for x in ("source", "bronze", "ckpt"))
+    for part in ([latest, p0, same_path], [tied, replaced, other_path]):
+        pages_frame(spark, part).coalesce(1).write.mode("append").parquet(source)
+    start_bronze_ingest(spark, source, out, ckpt).awaitTermination()
+    assert sorted(map(tuple, streamed_bronze(spark, out, "Observation").collect())) == sorted(map(tuple, rows))
