@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions.text import strip_ws
+from clinlake.operators.flatten import flatten_resources
+from clinlake.operators.history import step_changes
 from clinlake.operators.ordering import with_row_index
+from clinlake.sources.pages import bundle_entries
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -132,3 +135,32 @@ def top_patients(summary: DataFrame, k: int = 10) -> DataFrame:
         F.row_number().over(Window.orderBy(F.col("observation_count").desc(), F.col("patient_id").asc())).cast("long"),
     )
     return ranked.select("rank", "patient_id", "full_name", "observation_count")
+
+
+def step_counts(pages: DataFrame, history_rows: DataFrame, resource_type: str) -> DataFrame:
+    """Per run that searched ``resource_type``: pages, entries and Bronze rows
+    read, ids that were new, changed, unchanged or stale, and the rows of Silver
+    afterwards.  ``pages`` holds every page once; ``history_rows`` is the
+    history before the first run.  Runs follow one another by run_id."""
+    own = pages.filter(F.col("resource") == resource_type)
+    runs = own.groupBy("run_id").agg(F.count(F.lit(1)).alias("raw_pages"))
+    entries = bundle_entries(own, deduped=True).withColumn("raw_json", F.col("resource_json"))
+    raw = entries.groupBy("run_id").agg(F.count(F.lit(1)).alias("raw_entries"))
+    flat = flatten_resources(entries, resource_type, keep=("raw_json", "run_id"))
+    kept = flat.groupBy("run_id").agg(F.count(F.lit(1)).alias("bronze_rows"))
+    changes = step_changes(history_rows.filter("is_current"), flat, "run_id")
+    kinds = ("new", "changed", "unchanged", "stale")
+    by_run = changes.groupBy("run_id").agg(*(F.count_if(F.col("change") == kind).alias(f"{kind}_ids") for kind in kinds))
+    before = history_rows.agg(F.count_if("is_current").alias("c"), F.count(F.lit(1)).alias("h"))
+    joined = runs.join(raw, "run_id", "left").join(kept, "run_id", "left").join(by_run, "run_id", "left").fillna(0)
+    so_far = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0)
+    current = before.select("c").scalar() + F.sum("new_ids").over(so_far)
+    every = before.select("h").scalar() + F.sum(F.col("new_ids") + F.col("changed_ids")).over(so_far)
+    return joined.select(
+        "run_id",
+        F.lit(resource_type).alias("resource"),
+        *("raw_pages", "raw_entries", "bronze_rows"),
+        *(f"{kind}_ids" for kind in kinds),
+        current.alias("silver_current_rows"),
+        every.alias("silver_history_rows"),
+    )

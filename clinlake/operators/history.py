@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from clinlake.functions.digest import version_hash
+from clinlake.functions.digest import hashed_columns, version_hash
 from clinlake.functions.text import nonblank, parse_instant, strip_ws
 from clinlake.schemas import HASH_EXCLUDE, HISTORY_COLUMNS
 
@@ -316,3 +316,39 @@ def incremental_lookback(df: DataFrame, as_of: datetime | str | Column, days: in
 def current_snapshot(history: DataFrame) -> DataFrame:
     """Current rows of a history table (one per key)."""
     return history.filter(F.col("is_current"))
+
+
+def field_changes(history: DataFrame, key: str = KEY) -> DataFrame:
+    """Every field that differs between consecutive versions of a key, with its
+    old and new value as text: key, changed_at, field, old_value, new_value.
+    One window pass; only fields that ``version_hash`` covers are compared."""
+    fields = [c for c in hashed_columns(history) if c != key]
+    values = F.struct(*(F.col(c).cast("string").alias(c) for c in fields))
+    by_key = Window.partitionBy(key).orderBy(F.col("effective_from").asc_nulls_first())
+    pairs = history.select(key, "effective_from", values.alias("new")).withColumn("old", F.lag("new").over(by_key))
+    each = F.array(*(F.struct(F.lit(c).alias("field"), F.col("old")[c].alias("old_value"), F.col("new")[c].alias("new_value")) for c in fields))
+    changed = F.filter(each, lambda f: ~f["old_value"].eqNullSafe(f["new_value"]))
+    found = pairs.filter("old IS NOT NULL").select(key, F.col("effective_from").alias("changed_at"), F.explode(changed).alias("f"))
+    return found.select(key, "changed_at", "f.*")
+
+
+def step_changes(current: DataFrame, batches: DataFrame, batch_col: str, key: str = KEY) -> DataFrame:
+    """What merging ``batches`` one after another, in the order of
+    ``batch_col``, does to each key: new, changed, unchanged or stale.
+
+    ``current`` has the current versions to begin with.  One window pass over at
+    most one row per key and batch takes the place of a merge per batch: a row
+    is stale if its update instant is before the newest one so far, and changed
+    if its hash differs from the last row that was not stale."""
+    latest = with_version_hash(latest_rows(clean(batches, key), [key, batch_col]), (*HASH_EXCLUDE, batch_col))
+    columns = [key, parse_instant("fhir_last_updated").alias("updated"), "version_hash"]
+    rows = current.select(F.lit(None).cast("string").alias("batch"), *columns).union(latest.select(F.col(batch_col).cast("string"), *columns))
+    by_key = Window.partitionBy(key).orderBy(F.col("batch").asc_nulls_first())
+    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.max("updated").over(earlier)
+    ranked = rows.withColumns({"first": F.row_number().over(by_key) == 1, "newest": newest})
+    stale = ~F.col("first") & F.col("newest").isNotNull() & (F.col("updated").isNull() | (F.col("updated") < F.col("newest")))
+    ranked = ranked.withColumn("kept", F.when(~stale, F.col("version_hash")))
+    before = F.last("kept", ignorenulls=True).over(earlier)
+    change = F.when(stale, "stale").when(F.col("first"), "new").when(F.col("kept") != F.col("before"), "changed").otherwise("unchanged")
+    return ranked.withColumn("before", before).filter("batch IS NOT NULL").select(key, F.col("batch").alias(batch_col), change.alias("change"))

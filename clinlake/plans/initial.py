@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clinlake.functions.text import iso_utc
 from clinlake.operators import flatten, history
-from clinlake.plans.ingest import SilverState, newest_state, read_current, write_state
+from clinlake.plans.ingest import SilverState, bronze_batch_path, newest_state, read_current, write_state
 from clinlake.plans.lakehouse import Lakehouse
 from clinlake.schemas import RESOURCE_TYPES, SEARCH_PAGES_SCHEMA
 from clinlake.session import scratch_dir
@@ -39,7 +39,7 @@ def _landed_pages(read: DataFrame, answers: DataFrame) -> DataFrame:
     called = F.to_timestamp("load_id", "yyyyMMdd'T'HHmmssX")
     name = F.format_string("bundle_%s_p%04d.", run, F.col("page_no"))
     path = F.concat(F.lower(resource), F.date_format(called, "/yyyy/MM/dd/"), name, F.when(F.col("is_xml"), "xml").otherwise("json"))
-    pages = read.join(answers, ["load_id", "url"]).select(
+    return read.join(answers, ["load_id", "url"]).select(
         *SEARCH,
         path.alias("page_path"),
         run.alias("run_id"),
@@ -50,7 +50,6 @@ def _landed_pages(read: DataFrame, answers: DataFrame) -> DataFrame:
         iso_utc(called).alias("saved_timestamp"),
         F.col("body").alias("bundle"),
     )
-    return pages
 
 
 def _merge(spark: SparkSession, lake: Lakehouse, resource_type: str, batch: DataFrame, as_of: Column) -> None:
@@ -81,7 +80,7 @@ def initial_load(spark: SparkSession, lake: Lakehouse, responses: DataFrame) ->
     read_answers(responses).write.parquet(f"{root}/answers")
     answers = spark.read.parquet(f"{root}/answers")
     starts = responses.filter(F.col("url").contains("_lastUpdated")).select("load_id", "url").distinct()
-    read, _ = follow_links(starts, answers.select("load_id", "url", "next_url"))
+    read = follow_links(starts, answers.select("load_id", "url", "next_url"))
     _landed_pages(read, answers).write.parquet(f"{root}/pages")
     pages = spark.read.parquet(f"{root}/pages")
 
@@ -90,7 +89,7 @@ def initial_load(spark: SparkSession, lake: Lakehouse, responses: DataFrame) ->
     newest = responses.agg(F.max(F.to_timestamp("load_id", "yyyyMMdd'T'HHmmssX"))).first()[0]
     for resource_type in RESOURCE_TYPES:
         bronze = flatten.bronze_records(searched, resource_type, deduped=True)
-        path = f"{lake.bronze(resource_type)}/run_id=initial-{newest:%Y%m%dT%H%M%SZ}" if newest else lake.bronze(resource_type)
+        path = bronze_batch_path(lake, resource_type, "initial")
         table_replace(bronze, path)
         _merge(spark, lake, resource_type, table_scan(spark, path, bronze.schema), F.lit(newest).cast("timestamp"))
 

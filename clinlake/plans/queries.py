@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from clinlake.functions import fhir
 from clinlake.functions.digest import version_hash as digest_hash
 from clinlake.functions.digest import version_hash_concat as digest_concat
+from clinlake.functions.json_text import json_field
 from clinlake.functions.text import parse_instant
-from clinlake.operators import audit, flatten, history, marts
+from clinlake.operators import audit, checks, flatten, history, marts, timeline
 from clinlake.plans.gold import build_gold as run_gold
 from clinlake.plans.lakehouse import (
     lakehouse_for,
@@ -641,3 +642,101 @@ def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     from clinlake.plans.initial import initial_load as load
 
     return load(spark, lakehouse_for(spark), spark.read.parquet(f"{tables_dir}/load_responses.parquet"))
+
+
+@report
+def flatten_observation_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flatten the stored Observation texts again, in a SQL statement."""
+    from clinlake.functions.sql_functions import register_flatten_observation
+
+    register_flatten_observation(spark)
+    statement = "SELECT inline(flat) FROM (SELECT flatten_observation(raw_json) AS flat FROM {stored})"
+    return spark.sql(statement, stored=read_bronze(spark, tables_dir, "Observation").select("raw_json"))
+
+
+#: Fields that the flat tables lack: name, path and default.
+CUSTOM_FIELDS = (
+    ("source", ("meta", "source"), "unknown"),
+    ("subject_name", ("subject", "display"), "unnamed"),
+    ("value_system", ("valueQuantity", "system"), None),
+)
+
+
+@report
+def custom_fields(spark: SparkSession, tables_dir: str, fields=CUSTOM_FIELDS) -> DataFrame:
+    """Any nested fields of the stored resources, one row per row and field."""
+    pairs = F.array(*(F.struct(F.lit(name).alias("field"), json_field("raw_json", path, default).alias("value")) for name, path, default in fields))
+    tables = [read_bronze(spark, tables_dir, t).select(F.lit(t).alias("resource_type"), "resource_id", F.inline(pairs)) for t in RESOURCE_TYPES]
+    return functools.reduce(DataFrame.unionByName, tables)
+
+
+def _facts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        marts.fact_encounter(current_silver(spark, tables_dir, "Encounter")),
+        marts.fact_observation(current_silver(spark, tables_dir, "Observation")),
+        marts.fact_condition(current_silver(spark, tables_dir, "Condition")),
+    )
+
+
+@report
+def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's facts as one chronological record."""
+    return timeline.patient_timeline(*_facts(spark, tables_dir))
+
+
+@report
+def readmissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each finished inpatient stay, the next admission of the patient."""
+    return timeline.readmissions(marts.fact_encounter(current_silver(spark, tables_dir, "Encounter")))
+
+
+@report
+def missing_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients and encounters that facts refer to but that were never loaded."""
+    facts = dict(zip(checks.FACT_KINDS, _facts(spark, tables_dir)))
+    return checks.missing_references(facts, *(current_silver(spark, tables_dir, t) for t in ("Patient", "Encounter")))
+
+
+@report
+def run_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged searches against the Bronze rows that they left."""
+    runs = load_ingestion_runs(read_run_log_lines(spark, tables_dir))
+    return checks.run_reconciliation(runs, {t: read_bronze(spark, tables_dir, t) for t in RESOURCE_TYPES})
+
+
+@report
+def search_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Update dates that no complete search has covered."""
+    return checks.search_coverage(read_pages(spark, tables_dir))
+
+
+@report
+def version_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that changed between versions, for auditors."""
+    parts = [history.field_changes(replayed_history(spark, tables_dir, t)).select(F.lit(t).alias("resource_type"), "*") for t in RESOURCE_TYPES]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+@report
+def summary_as_of(spark: SparkSession, tables_dir: str, at: datetime = datetime(2026, 6, 11, tzinfo=timezone.utc)) -> DataFrame:
+    """The patient summary as it stood at a past instant.  Rows extracted later
+    are left out before the histories are replayed."""
+    then = F.lit(at).cast("timestamp")
+
+    def in_force(resource_type: str) -> DataFrame:
+        known = read_bronze(spark, tables_dir, resource_type).filter(F.coalesce(parse_instant("extraction_timestamp") <= then, F.lit(True)))
+        return history.current_snapshot(history.scd2_replay(known)).filter("effective_from IS NOT NULL")
+
+    patients, *facts = (in_force(t) for t in RESOURCE_TYPES)
+    return marts.patient_summary(patients.withColumnRenamed("resource_id", "patient_id"), *facts)
+
+
+@report
+def run_all_resources_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every step of the ordered run reads and does to Silver, without
+    running the merges."""
+    pages = page_ops.distinct_search_pages(read_pages(spark, tables_dir))
+    return functools.reduce(
+        DataFrame.unionByName,
+        [audit.step_counts(pages, replayed_history(spark, tables_dir, t), t) for t in RESOURCE_TYPES],
+    )

@@ -12,10 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.functions.json_text import mark_numbers
-from clinlake.schemas import BUNDLE_SCHEMA
 from clinlake.session import scratch_dir
-from clinlake.sources.pages import next_link
+from clinlake.sources.pages import next_link_of
 
 #: Calls of one URL before its page counts as lost.
 ATTEMPTS = 3
@@ -35,19 +33,17 @@ def read_answers(responses: DataFrame) -> DataFrame:
     first = good.groupBy("load_id", "url").agg(F.min("attempt").alias("attempt"))
     answers = good.join(first, ["load_id", "url", "attempt"], "left_semi").dropDuplicates(["load_id", "url"])
     is_xml = F.coalesce(F.lower("content_type").contains("xml"), F.lit(False))
-    link = next_link(F.from_json(mark_numbers("body"), BUNDLE_SCHEMA))
-    return answers.withColumn("is_xml", is_xml).withColumn("next_url", F.when(~is_xml, F.nullif(link, F.lit(""))))
+    return answers.withColumn("is_xml", is_xml).withColumn("next_url", F.when(~is_xml, next_link_of("body")))
 
 
-def follow_links(starts: DataFrame, answers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(pages, failed) of the searches that begin at ``starts`` (load_id, url).
+def follow_links(starts: DataFrame, answers: DataFrame) -> DataFrame:
+    """The pages of the searches that begin at ``starts`` (load_id, url) and end
+    well: load_id, search (the first URL), url and page_no.
 
-    ``pages`` has load_id, search (the first URL), url and page_no of every page
-    of the searches that ended well.  A search fails if a page has no answer or
+     A search fails if a page has no answer or
     a link leads back to a page that the search has read."""
     jump = _stored(answers.filter("next_url IS NOT NULL").select("load_id", "url", F.col("next_url").alias("to")), "links")
     reached = _stored(starts.select("load_id", F.col("url").alias("search"), "url", F.lit(0).cast("long").alias("page_no")), "pages-reached")
-    searches = reached.select(*SEARCH)
     hops = 1
     while True:
         more = reached.join(jump, ["load_id", "url"]).select(*SEARCH, F.col("to").alias("url"), (F.col("page_no") + hops).alias("page_no"))
@@ -61,5 +57,4 @@ def follow_links(starts: DataFrame, answers: DataFrame) -> tuple[DataFrame, Data
         jump = _stored(jump.join(onward, ["load_id", "to"]).select("load_id", "url", F.col("beyond").alias("to")), "links")
         hops *= 2
     lost = reached.join(answers, ["load_id", "url"], "left_anti").select(*SEARCH).distinct()
-    pages = reached.join(lost, SEARCH, "left_anti")
-    return pages, searches.join(pages.select(*SEARCH).distinct(), SEARCH, "left_anti")
+    return reached.join(lost, SEARCH, "left_anti")

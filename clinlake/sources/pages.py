@@ -105,6 +105,11 @@ def next_link(b) -> F.Column:
     return F.get(F.filter(b["link"], lambda l: l["relation"] == "next"), 0)["url"]
 
 
+def next_link_of(body) -> F.Column:
+    """The next link in the text of a page; null for XML."""
+    return next_link(F.from_json(body, "link array<struct<relation:string,url:string>>"))
+
+
 def page_manifest(pages: DataFrame) -> DataFrame:
     """Per distinct JSON page: its next link, entry count and declared total."""
     p = parsed_pages(pages)
