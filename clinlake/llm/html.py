@@ -28,17 +28,21 @@ from clinlake.llm.batches import prepare_workers
 from clinlake.llm.boosting import Boosted, fit
 from clinlake.llm.words import pieces
 
-_TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<!--|<[!?][^>]*>""")
+#: A tag, a comment or a declaration.  Where quotes don't pair up before its end, a tag ends at the next bracket.
+_TAG = re.compile(
+    r"""<(?:(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*+)(?:(?P<rest>(?:"[^"]*"|'[^']*'|[^>"'])*+)>|(?P<open>[^>]*+)>)|!--|[!?][^>]*+>)"""
+)
 _ATTRIBUTE = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements whose content is not text of the page.
-HIDDEN = frozenset("script style noscript template title textarea select svg iframe object math button".split())
+HIDDEN = frozenset("script style noscript template title textarea select svg iframe object annotation annotation-xml".split())
 _CLOSE = {tag: re.compile(f"</{tag}", re.IGNORECASE | re.ASCII) for tag in HIDDEN}
 #: The end of a start tag that is its element's end, too; a slash in a bare attribute value is part of that value.
 _EMPTY = re.compile(r"""(?<!\S)/$|["']/$|(?:^|\s)[^\s"'=]+/$""")
 #: Elements that run within a line of text.
 INLINE = frozenset(
+    "math semantics mrow mi mo mn mtext mspace mfrac msqrt mroot mstyle msup msub msubsup mover munder munderover mtable mtr mtd button "
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -108,16 +112,18 @@ def read(source: str) -> Page:
             node.linked += size if links else 0
             node.stops += part.count(". ") + part.count(", ")
 
-    while m := _TAG.search(source, at):
+    # No tag reaches beyond the last bracket.
+    last = source.rfind(">") + 1
+    while m := _TAG.search(source, at, max(last, at)):
         text(source[at : m.start()])
         at = m.end()
-        if not m[2]:
+        if not m["tag"]:
             if m[0] == "<!--":
                 end = source.find("-->", at)
                 at = len(source) if end < 0 else end + 3
             continue
-        tag, closing = m[2].lower(), bool(m[1])
-        if tag in ("svg", "math") and _EMPTY.search(m[3]):
+        tag, closing, rest = m["tag"].lower(), bool(m["end"]), m["rest"] or m["open"] or ""
+        if tag in ("svg", "math") and _EMPTY.search(rest):
             continue
         if tag in HIDDEN and not closing:
             end = _CLOSE[tag].search(source, at)
@@ -126,6 +132,9 @@ def read(source: str) -> Page:
         if tag in INLINE or tag in HIDDEN:
             links = max(0, links + (-1 if closing else 1)) if tag == "a" else links
             continue
+        if tag == "hr":
+            open_block = False
+            continue
         if tag in VOID:
             text(" ")
             continue
@@ -143,7 +152,7 @@ def read(source: str) -> Page:
                 del stack[i:]
             elif own in _BOUNDS:
                 break
-        marks = {w.lower() for value in _ATTRIBUTE.findall(m[3]) for w in _PART.findall(value)} if m[3] else ()
+        marks = {w.lower() for value in _ATTRIBUTE.findall(rest) for w in _PART.findall(value)} if rest else ()
         parent = nodes[stack[-1]]
         good, bad = (sum(w in known for w in marks) for known in (CONTENT_WORDS, OTHER_WORDS))
         nodes.append(Node(tag, stack[-1], parent.depth + 1, parent.children, good, bad))

@@ -33,7 +33,8 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 _CUE = re.compile("[0-9@]")
-_SPELT_AT = re.compile(r"[ (\[]at[ )\]].{1,40}(?:[ \[(]dot\b|\.[a-z])")
+#: An at sign in words, and a dot, in words or not, where an address can have it.
+_SPELT_AT = re.compile(r"\bat\b(?=(.{1,80}?(?:\bdot\b|\.\w)))", re.IGNORECASE | re.DOTALL)
 
 
 def _luhn(digits: str) -> bool:
@@ -181,7 +182,7 @@ class Tagger:
 def _rewrite(kind: str, value: str, rng: np.random.Generator) -> str:
     """The same datum in a form that the patterns don't cover."""
     if kind == "email":
-        at, dot = ((" at ", " dot "), (" (at) ", "."), ("[at]", "[dot]"), (" @ ", "."))[rng.integers(4)]
+        at, dot = ((" at ", " dot "), (" AT ", " DOT "), (" (at) ", "."), ("[at]", "[dot]"), (" @ ", "."))[rng.integers(5)]
         name, _, host = value.partition("@")
         return name + at + host.replace(".", dot)
     if kind == "ip":
@@ -259,8 +260,8 @@ def _windows(text: str) -> list[int]:
     """Starts of the windows that can hold personal data: every kind has a
     digit or an at sign, spelt or not."""
     starts = {m.start() // OVERLAP for m in _CUE.finditer(text)}
-    if " at " in text or "at)" in text or "at]" in text:
-        starts |= {m.start() // OVERLAP for m in _SPELT_AT.finditer(text)}
+    for m in _SPELT_AT.finditer(text):
+        starts.update(range(m.start() // OVERLAP, m.end(1) // OVERLAP + 1))
     return sorted({max(0, s + d) * OVERLAP for s in starts for d in (-1, 0)})
 
 

@@ -36,12 +36,13 @@ SENSITIVE = {
 #: A text without any of these has no sensitive name.
 _HINTS = tuple(part for part in SENSITIVE if not any(other in part for other in SENSITIVE if other != part))
 
-_SIGN = re.compile(r":=|=>|==?|:")
-_NAME = re.compile(r"""([A-Za-z_$][\w.$-]*)["'\]]{0,2}[ \t]{0,8}$""", re.ASCII)
-_VALUE = re.compile(r"""[ \t]{0,8}(?:"([^"\n]*)"|'([^'\n]*)'|`([^`\n]*)`|([^\s,;"'(){}\[\]<>]+))""")
+#: A name and the sign that assigns to it.  Names start where a run of their characters does, so each run is read once.
+_TARGET = re.compile(r"""(?<![\w.$-])[\d.-]*+([A-Za-z_$][\w.$-]*+)["'\]]{0,2}[ \t]*+(:=|=>|==?|:)""", re.ASCII)
+#: A quoted value, or a bare one, which ends before a further ``=`` unless that pads it.
+_VALUE = re.compile(
+    r"""[ \t]*+(?:"([^"\n]*)"|'([^'\n]*)'|`([^`\n]*)`|([^\s,;"'(){}\[\]<>=]+(?:=+(?![^\s,;"'(){}\[\]<>]))?))"""
+)
 _PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
-#: Longest name that is looked for before an assignment sign.
-_NAME_CHARS = 120
 #: Least score of a reported literal.
 THRESHOLD = 5.0
 
@@ -60,12 +61,15 @@ def known_forms(text: str) -> list[Span]:
 def pairs(text: str) -> Iterator[tuple[str, str, bool, int, int]]:
     """(name, value, quoted, start, end) of every assignment; the place is that
     of the value."""
-    for sign in _SIGN.finditer(text):
-        name = _NAME.search(text, max(0, sign.start() - _NAME_CHARS), sign.start())
-        value = _VALUE.match(text, sign.end()) if name else None
+    bare_until = 0
+    for target in _TARGET.finditer(text):
+        if target[2] == ":" and target.end() <= bare_until:
+            continue  # a colon within a bare value, as in a time or an address
+        value = _VALUE.match(text, target.end())
         if value:
             group = value.lastindex
-            yield name[1], value[group], group < 4, *value.span(group)
+            bare_until = value.end() if group == 4 else bare_until
+            yield target[1], value[group], group < 4, *value.span(group)
 
 
 def name_score(name: str) -> int:
@@ -88,21 +92,25 @@ def assigned_literals(text: str) -> list[Span]:
     low = text.lower()
     if not any(hint in low for hint in _HINTS):
         return []
-    names: dict[str, set[str]] = {}
+    sources: dict[str, list[str]] = {}
     literals: dict[str, list[tuple[int, int, str]]] = {}
     for name, value, quoted, start, end in pairs(text):
         literals.setdefault(name, []).append((start, end, value))
         if not quoted:
-            names.setdefault(value, set()).add(name)
+            sources.setdefault(name, []).append(value)
+    # A constant is as sensitive as the most sensitive name that it is handed on to.
+    # Starting from the most sensitive names, each constant is reached once.
+    scores: dict[str, int] = {}
+    for score, first in sorted(((name_score(name), name) for name in literals), reverse=True):
+        todo = [first]
+        while todo:
+            name = todo.pop()
+            if name in literals and name not in scores:
+                scores[name] = score
+                todo.extend(sources.get(name, ()))
     found = []
     for name, places in literals.items():
-        known, todo = {name}, [name]
-        while todo:  # the names that this constant is handed on to
-            for other in names.get(todo.pop(), ()):
-                if other not in known:
-                    known.add(other)
-                    todo.append(other)
-        score = max(map(name_score, known))
+        score = scores[name]
         found += [("literal", a, b) for a, b, value in places if score and value not in literals and score + literal_score(value) >= THRESHOLD]
     return sorted(found, key=lambda s: s[1])
 

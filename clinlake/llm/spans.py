@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -15,12 +16,21 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 def outside(spans: Iterable[Span], taken: Iterable[Span]) -> list[Span]:
     """Those of ``spans`` that overlap none of ``taken``, nor one another."""
-    held = sorted((a, b) for _, a, b in taken)
+    starts: list[int] = []
+    ends: list[int] = []
+    for _, a, b in sorted(taken, key=lambda s: s[1:]):
+        if ends and a < ends[-1]:
+            ends[-1] = max(b, ends[-1])
+        else:
+            starts.append(a)
+            ends.append(b)
     out = []
     for span in spans:
-        if all(span[2] <= a or b <= span[1] for a, b in held):
+        at = bisect_right(ends, span[1])
+        if at == len(ends) or span[2] <= starts[at]:
             out.append(span)
-            held.append(span[1:])
+            starts.insert(at, span[1])
+            ends.insert(at, span[2])
     return out
 
 
