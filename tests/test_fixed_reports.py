@@ -121,8 +121,8 @@ def test_audit_reports(spark, tables):
     assert [tuple(r) for r in queries.recent_runs(spark, tables).select("resource", "pages", "entries").collect()] == [
         ("Condition", 1, 4), ("Patient", 2, 3), ("Patient", 1, 2),
     ]
-    activity = [tuple(r)[1:] for r in queries.activity_by_demographic(spark, tables).collect()]
-    assert ("female", 4, 1, 1) in [a[-4:] for a in activity] and ("MA", 0, 0, 0) in [a[-4:] for a in activity]
+    activity = [tuple(r)[-5:] for r in queries.activity_by_demographic(spark, tables).collect()]
+    assert sorted(activity) == [("MA", 1, 0, 0, 0), ("NY", 1, 4, 1, 1), ("female", 1, 4, 1, 1), ("male", 1, 0, 0, 0)]
     counts = {"dim_patient": 2, "dim_condition_code": 1, "fact_encounter": 5, "fact_observation": 3, "fact_condition": 1, "patient_summary": 2}
     assert dict(rows(queries.gold_row_counts(spark, tables), "output", "rows")) == counts
 
