@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from clinlake.operators import audit, marts
+from clinlake.operators import marts
 from clinlake.plans.lakehouse import Lakehouse
 from clinlake.sources.tables import table_replace, table_scan
 
@@ -25,12 +26,11 @@ GOLD_TABLES = (
 VIEWS = ("encounters_by_patient", "conditions_by_patient", "observations_numeric", "patient_summary")
 
 
-def _write_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Overwrite the table, then continue from the written files so later
-    steps start from a short lineage."""
-    schema = df.schema
-    table_replace(df, path)
-    return table_scan(spark, path, schema)
+def _write(df: DataFrame, path: str) -> int:
+    """Overwrite the table and count its rows on the way."""
+    seen = Observation()
+    table_replace(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    return int(seen.get.get("rows") or 0)
 
 
 def build_gold(
@@ -43,25 +43,26 @@ def build_gold(
     the current Silver rows of each type, register the four views and append
     one Gold log line.  Returns one row per built table: output, rows."""
     built_at = built_at or datetime.now(timezone.utc)
-    t = {}
-    t["dim_patient"] = _write_read(spark, marts.dim_patient(current["Patient"]), lake.gold("dim_patient"))
-    t["dim_condition_code"] = _write_read(
-        spark, marts.dim_condition_code(current["Condition"]), lake.gold("dim_condition_code")
-    )
-    t["fact_encounter"] = _write_read(spark, marts.fact_encounter(current["Encounter"]), lake.gold("fact_encounter"))
-    t["fact_observation"] = _write_read(
-        spark, marts.fact_observation(current["Observation"]), lake.gold("fact_observation")
-    )
-    t["fact_condition"] = _write_read(spark, marts.fact_condition(current["Condition"]), lake.gold("fact_condition"))
-    t["patient_summary"] = _write_read(
-        spark,
-        marts.patient_summary(t["dim_patient"], t["fact_encounter"], t["fact_observation"], t["fact_condition"]),
-        lake.gold("patient_summary"),
-    )
+    # Two tables are made from the current conditions; their columns are kept until both are written.
+    conditions = current["Condition"].select("code_system", "resource_id", *marts.FACT_CONDITION_COLUMNS[1:]).persist()
+    tables = {
+        "fact_observation": marts.fact_observation(current["Observation"]),
+        "dim_condition_code": marts.dim_condition_code(conditions),
+        "fact_condition": marts.fact_condition(conditions),
+        "fact_encounter": marts.fact_encounter(current["Encounter"]),
+        "dim_patient": marts.dim_patient(current["Patient"]),
+    }
+    # They don't depend on one another, so they are written at the same time.
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = {name: pool.submit(_write, df, lake.gold(name)) for name, df in tables.items()}
+        rows = {name: write.result() for name, write in writes.items()}
+    conditions.unpersist()
+    t = {name: table_scan(spark, lake.gold(name), df.schema) for name, df in tables.items()}
+    summary = marts.patient_summary(t["dim_patient"], t["fact_encounter"], t["fact_observation"], t["fact_condition"])
+    rows["patient_summary"] = _write(summary, lake.gold("patient_summary"))
+    t["patient_summary"] = table_scan(spark, lake.gold("patient_summary"), summary.schema)
     register_views(t)
-    counts = audit.gold_row_counts({n: t[n] for n in GOLD_TABLES}, built_at)
-    rows = {r["output"]: r["rows"] for r in counts.collect()}
-    append_gold_log(spark, lake, built_at, rows)
+    append_gold_log(spark, lake, built_at, {name: rows[name] for name in GOLD_TABLES})
     return spark.createDataFrame([(n, rows[n]) for n in GOLD_TABLES], "output string, rows long")
 
 

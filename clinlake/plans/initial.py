@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clinlake.functions.text import iso_utc
 from clinlake.operators import flatten, history
-from clinlake.plans.ingest import SilverState, bronze_batch_path, newest_state, read_current, write_state
+from clinlake.plans.ingest import SilverState, bronze_batch_path, newest_state, publish_state, read_current, write_state
 from clinlake.plans.lakehouse import Lakehouse
 from clinlake.schemas import RESOURCE_TYPES, SEARCH_PAGES_SCHEMA
 from clinlake.session import scratch_dir
@@ -53,18 +53,17 @@ def _landed_pages(read: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def _merge(spark: SparkSession, lake: Lakehouse, resource_type: str, batch: DataFrame, as_of: Column) -> None:
-    """Merge the latest row of each id into Silver, or open it, and publish the
-    current rows."""
-    latest = history.with_version_hash(history.latest_per_key(batch))
+    """Merge the latest row of each id into Silver, or open it."""
     state = newest_state(spark, lake, resource_type)
     if state is None:
         state = SilverState(resource_type, 0)
         merged = history.scd2_initial_load(batch, as_of)
     else:
-        merged = history.scd2_merge(read_current(spark, lake, state), latest, as_of, check_unique=False, skip_stale=True)
+        current = read_current(spark, lake, state)
+        merged = history.scd2_merge(current, history.latest_per_key(batch), as_of, check_unique=False, skip_stale=True)
         state = SilverState(resource_type, state.version + 1)
     write_state(merged, lake, state)
-    table_replace(read_current(spark, lake, state), lake.snapshot(resource_type))
+    publish_state(spark, lake, state)
 
 
 def initial_load(spark: SparkSession, lake: Lakehouse, responses: DataFrame) -> DataFrame:

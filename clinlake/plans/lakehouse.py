@@ -59,6 +59,10 @@ class Lakehouse:
     def steps(self) -> str:
         return f"{self.root}/meta/steps"
 
+    @property
+    def states(self) -> str:
+        return f"{self.root}/meta/states"
+
 
 def lakehouse_for(spark: SparkSession, root: str | None = None) -> Lakehouse:
     """The lakehouse at ``root``, the session setting ``clinlake.lakehouse.root``,

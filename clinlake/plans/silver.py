@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.operators import audit, history
-from clinlake.plans.ingest import SilverState, newest_state, read_current, read_history, write_state
+from clinlake.plans.ingest import SilverState, newest_state, publish_state, read_current, write_state
 from clinlake.plans.lakehouse import Lakehouse
-from clinlake.schemas import table_name
-from clinlake.sources.tables import table_replace, table_scan
+from clinlake.schemas import silver_schema, table_name
+from clinlake.sources.tables import table_scan
 
 
 def silver_refresh(
@@ -31,9 +31,8 @@ def silver_refresh(
         incoming = history.latest_per_key(bronze)
         rows = history.scd2_merge(read_current(spark, lake, newest), incoming, as_of, check_unique=False, skip_stale=True)
     write_state(rows, lake, state)
-    written = read_history(spark, lake, state)
-    table_replace(history.current_snapshot(written), lake.snapshot(resource_type))
-    snapshot = table_scan(spark, lake.snapshot(resource_type), written.schema)
+    publish_state(spark, lake, state)
+    snapshot = table_scan(spark, lake.snapshot(resource_type), silver_schema(resource_type))
     stats = audit.table_stats({table_name(resource_type, "silver"): snapshot}).withColumn(
         "logged_at", F.current_timestamp()
     )
