@@ -36,15 +36,9 @@ LITERAL = "\udc00"
 _UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: A longer unit is split where no piece reaches across.
 _LONG = 24
-#: Characters of units whose lattices are kept for the texts to come.
-KEPT = 1 << 19
 _FACTOR = 0xC2B2AE3D27D4EB4F
 
 
-#: The arrays of a lattice and their types.
-_ARRAYS = {"first": np.int64, "start": np.int64, "code": np.int64, "log": np.float64, "ahead": np.int64, "reached": np.float64}
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """Pieces by id; ``first_byte`` is the id of the piece for byte zero."""
@@ -76,12 +70,7 @@ class Vocabulary:
 class Lattice:
     """Lattices of many units, side by side in flat arrays.  A node is a
     character and an edge a piece that starts there; its chance is that of all
-    segmentations through it among those that reach its start.
-
-    By node, ``first`` is its first edge.  By edge, ``start`` is its node,
-    ``code`` its piece, ``log`` the logarithm of its chance, ``ahead`` the node
-    that it leads to (-1 at the end of a unit), and ``reached`` its node plus the
-    chances up to this edge."""
+    segmentations through it among those that reach its start."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.first_byte, self.size = vocabulary.first_byte, len(vocabulary.pieces)
@@ -97,14 +86,11 @@ class Lattice:
         order = np.argsort(hashes)
         self.hashes, self.weights = hashes[order], weight[order]
         self.codes = (order + self.first_byte + 256).astype(np.int64)
-        self.filter = np.zeros(1 << 20, dtype=bool)
-        self.filter[self._slot(self.hashes)] = True
-        self._clear()
-
-    def _clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.held = {name: np.empty(0, dtype=kind) for name, kind in _ARRAYS.items()}
-        self.nodes = self.edges = 0
+        # By hash, whether it may be a piece (1) and whether a longer piece may begin with it (2).
+        self.filter = np.zeros(1 << 20, dtype=np.uint8)
+        self.filter[self._slot(self.hashes)] = 1
+        begun = {piece[:i] for piece in ranked for i in range(1, len(piece))}
+        self.filter[self._slot(np.array([self._hash(piece) for piece in begun], dtype=np.uint64))] |= 2
 
     @staticmethod
     def _hash(piece: str) -> int:
@@ -128,33 +114,8 @@ class Lattice:
             out += [unit[a:b] for a, b in zip([0, *cuts], [*cuts, len(unit)])]
         return out
 
-    def place(self, units: list[str]) -> np.ndarray:
-        """The first node of each of ``units``, which all differ.  Those seen
-        before are not laid out again: most texts are made of the same words."""
-        if self.nodes > KEPT:
-            self._clear()
-        new = [unit for unit in units if unit not in self.known]
-        if new:
-            nodes, laid_out = self._build(new)
-            self.known.update(zip(new, (nodes + self.nodes).tolist()))
-            laid_out["ahead"] = np.where(laid_out["ahead"] < 0, -1, laid_out["ahead"] + self.nodes)
-            laid_out["first"] = laid_out["first"] + self.edges
-            for name in ("start", "reached"):
-                laid_out[name] = laid_out[name] + self.nodes
-            for name, values in laid_out.items():
-                size = self.nodes if name == "first" else self.edges
-                if size + len(values) > len(self.held[name]):
-                    room = np.empty(size + 2 * len(values), dtype=_ARRAYS[name])
-                    self.held[name] = np.concatenate((self.held[name][:size], room))
-                self.held[name][size : size + len(values)] = values
-            self.nodes += len(laid_out["first"])
-            self.edges += len(laid_out["start"])
-            for name, values in self.held.items():
-                setattr(self, name, values[: self.nodes if name == "first" else self.edges])
-        return np.array([self.known[unit] for unit in units], dtype=np.int64)
-
-    def _build(self, units: list[str]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """Lay out the lattices of ``units``: the first node of each, and the arrays."""
+    def build(self, units: list[str]) -> np.ndarray:
+        """Lay out the lattices of ``units``; returns the first node of each."""
         chars = np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
         sizes = np.array([len(u) for u in units], dtype=np.int64)
         end = np.repeat(np.cumsum(sizes), sizes)
@@ -164,7 +125,8 @@ class Lattice:
         for length in range(1, self.longest + 1):
             on = live + length <= end[live]
             live, value = live[on], value[on] * U64(_FACTOR) + chars[live[on] + length - 1] + U64(1)
-            maybe = self.filter[self._slot(value)]
+            seen = self.filter[self._slot(value)]
+            maybe = np.flatnonzero(seen & 1)
             start, wanted = live[maybe], value[maybe]
             place = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
             hit = self.hashes[place] == wanted
@@ -172,6 +134,8 @@ class Lattice:
             edges.append((start, start + length, self.codes[place], self.weights[place]))
             if length == 1:
                 single[start] = True
+            longer = np.flatnonzero(seen & 2)
+            live, value = live[longer], value[longer]
         # A character without a piece goes by its bytes: one id, or the character itself beyond the ids.
         other = np.flatnonzero(~single)
         code = chars[other].astype(np.int64)
@@ -195,15 +159,15 @@ class Lattice:
                 most = np.maximum.reduceat(own, first)
                 above = np.exp(own - np.repeat(most, np.diff(np.append(first, len(part)))))
                 log[part], mass[start[part[first]]] = own, most + np.log(np.add.reduceat(above, first))
-        log = np.minimum(log - mass[start], 0)
-        chance = np.exp(log)
+        self.log = np.minimum(log - mass[start], 0)
+        chance = np.exp(self.log)
         running = np.cumsum(chance)
         first = np.flatnonzero(np.diff(start, prepend=-1))
         base = np.repeat(running[first] - chance[first], np.diff(np.append(first, len(start))))
-        reached = start + np.minimum(running - base, 1)
-        reached[np.append(first, len(start))[1:] - 1] = np.arange(1, len(first) + 1)
-        arrays = {"first": first, "start": start, "code": code, "log": log, "ahead": np.where(final, -1, stop), "reached": reached}
-        return np.cumsum(sizes) - sizes, arrays
+        self.reached = start + np.minimum(running - base, 1)
+        self.reached[np.append(first, len(start))[1:] - 1] = np.arange(1, len(first) + 1)
+        self.first, self.start, self.code, self.ahead = first, start, code, np.where(final, -1, stop)
+        return np.cumsum(sizes) - sizes
 
     def edges_of(self, edge: int) -> np.ndarray:
         """All edges that leave the node where ``edge`` starts."""
@@ -332,7 +296,7 @@ def segmentations(texts: list[str | None], keys: np.ndarray, lattice: Lattice, k
     for text in texts:
         marked = SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE) if text else ""
         units.append(np.fromiter(map(known.__getitem__, lattice.units(marked)), dtype=np.int64))
-    first = lattice.place(list(known))
+    first = lattice.build(list(known))
     units = [first[u] for u in units]
     for i, paths in enumerate(_search(lattice, units, keys, k)):
         if not paths:
