@@ -22,6 +22,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -323,20 +324,22 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, k: int = 2, id
     shared = spark.sparkContext.broadcast(vocabulary)
     columns = [id_col, "sample", "pieces", "log_probability", "inclusion"]
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(shared.value)
         for batch in batches:
-            for part in words.pieces(batch["text"], 1 << 18):
-                rows = batch.iloc[part]
-                texts = rows["text"].where(rows["text"].notna(), None).tolist()
-                ids = rows["id"].to_numpy()
-                found = list(segmentations(texts, rows["key"].to_numpy().view(np.uint64), lattice, k))
-                at, *rest = zip(*found)
-                yield pd.DataFrame(dict(zip(columns, [ids[list(at)], *map(list, rest)])))
+            texts = pd.Series(batch["text"].to_pylist(), dtype=object)
+            keys = batch["key"].to_numpy().view(np.uint64)
+            for part in words.pieces(texts, 1 << 19):
+                at, rank, ids, chance, inclusion = zip(*segmentations(texts.iloc[part].tolist(), keys[part], lattice, k))
+                # The pieces of all rows stay one array, with the place where each row's begin.
+                begin = np.concatenate(([0], np.cumsum([len(own) for own in ids]))).astype(np.int32)
+                pieces = pa.ListArray.from_arrays(begin, np.concatenate(ids))
+                found = [pa.array(rank, pa.int32()), pieces, pa.array(chance, pa.float64()), pa.array(inclusion, pa.float64())]
+                yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(np.array(at) + part.start)), *found], names=columns)
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInPandas(encode, f"`{id_col}` {kind}, sample int, pieces array<int>, log_probability double, inclusion double")
+    return rows.mapInArrow(encode, f"`{id_col}` {kind}, sample int, pieces array<int>, log_probability double, inclusion double")
 
 
 def decode(pieces_col: str, vocabulary: Vocabulary):
