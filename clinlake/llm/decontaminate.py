@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm import words
-from clinlake.llm.batches import prepare_workers
+from clinlake.llm.batches import prepare_workers, stored
 
 #: Words in a window; a shorter text is one window.
 WINDOW = 13
@@ -90,17 +90,23 @@ def _scan(batches: Iterator[pd.DataFrame], shared: Broadcast) -> Iterator[pd.Dat
             )
 
 
-def _blocks(benchmark: DataFrame) -> list[list[tuple[str | None, str | None]]]:
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
     """The benchmark in blocks that are small enough to broadcast."""
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     n = -(-size // BLOCK_CHARS) or 1
     block = F.pmod(F.xxhash64("item", "text"), F.lit(n))
-    return [[tuple(r) for r in benchmark.filter(block == i).toLocalIterator()] for i in range(n)]
+    return [benchmark.filter(block == i) for i in range(n)]
 
 
 def _merged(scans: list[DataFrame]) -> DataFrame:
-    """One row per id from the scans of several blocks."""
-    return (
+    """One row per document row from the scans of several blocks."""
+
+    @F.pandas_udf("array<array<long>>")
+    def joined(spans: pd.Series) -> pd.Series:
+        words_hit = ([np.arange(a, b + 1) for a, b in own] for own in spans)
+        return pd.Series([_spans(np.unique(np.concatenate(runs))).tolist() if runs else [] for runs in words_hit])
+
+    found = (
         reduce(DataFrame.union, scans)
         .groupBy("id")
         .agg(
@@ -109,6 +115,7 @@ def _merged(scans: list[DataFrame]) -> DataFrame:
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         )
     )
+    return found.select("id.id", "n_words", joined("spans").alias("spans"), "items")
 
 
 def contamination(
@@ -128,9 +135,10 @@ def contamination(
     contaminated (at least a twentieth of the words is hit).
 
     Null and empty texts have no words and no hits; items without words match
-    nothing, and items without an id are searched for but not listed.  A
-    benchmark beyond BLOCK_CHARS is broadcast in blocks, one scan each; ids
-    must then be unique.
+    nothing, and items without an id are searched for but not listed.  Rows
+    that repeat an id are judged one by one.  A benchmark beyond BLOCK_CHARS is
+    searched for in blocks, one scan each: a block's hits are written before
+    the next one is read, so only one block is in memory at a time.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -138,14 +146,24 @@ def contamination(
     items = benchmark.select(
         F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text")
     ).filter("text IS NOT NULL")
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, n_words long, spans array<array<long>>, items array<string>"
-
-    def scan(block: list) -> DataFrame:
-        shared = spark.sparkContext.broadcast(_passages(block))
-        return texts.mapInPandas(lambda batches: _scan(batches, shared), schema)
 
-    scans = [scan(block) for block in _blocks(items)]
-    found = scans[0] if len(scans) == 1 else _merged(scans)
+    def scan(block: DataFrame, rows: DataFrame) -> tuple[DataFrame, Broadcast]:
+        shared = spark.sparkContext.broadcast(_passages([tuple(r) for r in block.toLocalIterator()]))
+        schema = f"id {rows.schema['id'].dataType.simpleString()}, n_words long, spans array<array<long>>, items array<string>"
+        return rows.mapInPandas(lambda batches: _scan(batches, shared), schema), shared
+
+    blocks = _blocks(items)
+    if len(blocks) == 1:
+        found, _ = scan(blocks[0], texts)
+    else:
+        rows = stored(texts.select(F.struct("id", F.monotonically_increasing_id().alias("row")).alias("id"), "text"), "texts")
+        scans = []
+        for i, block in enumerate(blocks):
+            hits, shared = scan(block, rows)
+            # The first block's scan keeps every row, with its number of words.
+            scans.append(stored(hits.filter(F.lit(i == 0) | (F.size("spans") > 0)), "hits"))
+            shared.destroy()
+        found = _merged(scans)
     inside = F.when(F.size("spans") == 0, F.lit(0)).otherwise(
         F.size(F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s[0], s[1])))))
     )

@@ -1,5 +1,8 @@
 """Benchmark passages in documents: hits, items and removal."""
 
+import random
+import re
+
 from clinlake.llm import decontaminate as d
 
 PASSAGE = " ".join(f"w{i}" for i in range(20))
@@ -43,9 +46,41 @@ def test_hits_and_items(spark):
 
 
 def test_blocks_of_a_large_benchmark_give_the_same(spark, monkeypatch):
-    whole = sorted(map(str, found(spark)[1].drop("spans").collect()))
+    docs, benchmark = frames(spark)
+    docs = docs.union(docs).unionByName(spark.createDataFrame([(1, "short item", "x"), (None, PASSAGE, "x")], docs.schema))
+    whole = sorted(map(str, d.contamination(docs, benchmark).collect()))
+    assert len(whole) == 16
     monkeypatch.setattr(d, "BLOCK_CHARS", 40)
-    assert sorted(map(str, found(spark)[1].drop("spans").collect())) == whole
+    assert sorted(map(str, d.contamination(docs, benchmark).collect())) == whole
+
+
+def plain(text, items):
+    """Words, hit words and items of one text, window by window."""
+    def split(t):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+
+    own, hit, found = split(text), set(), set()
+    for item, passage in items:
+        theirs = split(passage)
+        size = min(len(theirs), 13)
+        for i in range(len(theirs) - size + 1 if size else 0):
+            for at in range(len(own) - size + 1):
+                if own[at : at + size] == theirs[i : i + size]:
+                    hit.update(range(at, at + size))
+                    found.add(str(item))
+    return len(own), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(own)
+
+
+def test_same_as_comparing_every_window(spark):
+    pick = random.Random(3)
+    items = [(i, " ".join(pick.choices("ab", k=pick.choice((0, 2, 5, 13, 14, 20))))) for i in range(12)]
+    texts = [" ".join(pick.choices("aAbB", k=pick.randrange(60))) + pick.choice(("", ". É-é", "\u00a0x")) for _ in range(40)]
+    texts += [f"{'z ' * 30}{passage}, {passage}" for _, passage in items]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = d.contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in rows} == {
+        i: plain(text, items) for i, text in enumerate(texts)
+    }
 
 
 def test_removal(spark):
