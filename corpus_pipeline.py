@@ -38,9 +38,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold too much of the benchmark."""
-    found = decontaminate.contamination(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return decontaminate.remove_documents(docs, found).select(docs.columns)
+    """Drop documents that hold too much of the benchmark.  Rows are told apart
+    by their texts, as ids may be missing or repeated."""
+    keyed = docs.withColumn("_digest", F.sha2("text", 256))
+    found = decontaminate.contamination(keyed, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), "_digest")
+    return decontaminate.remove_documents(keyed, found, "_digest").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
