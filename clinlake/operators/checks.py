@@ -1,19 +1,25 @@
-"""Checks of what was loaded: missing references, the log against Bronze, and
-gaps between searches."""
+"""Checks of what was loaded: missing references, the log against Bronze, gaps
+between searches, and resources that break the rules of FHIR R4."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.functions.json_text import MARK, mark_numbers, restore_numbers
 from clinlake.functions.text import nonblank, parse_instant
 from clinlake.sources.pages import distinct_search_pages, is_xml_page, next_link_of
 
 FACT_KINDS = ("encounters", "observations", "conditions")
 
+#: Codes that FHIR R4 allows, by type and field.
+GENDERS = ("male", "female", "other", "unknown")
+ENCOUNTER_STATUS = ("planned", "arrived", "triaged", "in-progress", "onleave", "finished", "cancelled", "entered-in-error", "unknown")
+OBSERVATION_STATUS = ("registered", "preliminary", "final", "amended", "corrected", "cancelled", "entered-in-error", "unknown")
+
 
 def missing_references(facts: Mapping[str, DataFrame], patients: DataFrame, encounters: DataFrame) -> DataFrame:
     """Patients and encounters that facts refer to but that are not loaded.
@@ -92,3 +98,51 @@ def search_coverage(pages: DataFrame) -> DataFrame:
     )
     joined = dates.join(counts, ["resource", "update_date"], "left").fillna(0, ["searches", "complete_searches"])
     return joined.withColumn("state", F.when(F.col("complete_searches") > 0, "covered").otherwise("gap"))
+
+
+def invalid_resources(rows: DataFrame, resource_type: str) -> DataFrame:
+    """The rows whose ``raw_json`` breaks a rule for the fields that the flat
+    tables use: resource_type, resource_id, raw_json and reasons, an array of
+    (field, found).
+
+    found is the value as sent, or null if there is none; a JSON null counts as
+    absent.  A text that is no JSON object, or holds another type, has that as
+    its only reason.  Repeated rows stay."""
+    fields = F.from_json(mark_numbers("raw_json"), "map<string,string>")
+
+    def inner(name: str, key: str) -> Column:
+        return F.from_json(F.col("_fields")[name], "map<string,string>")[key]
+
+    def fault(field: str, value: Column, wrong: Column) -> Column:
+        number = F.translate(value, MARK, "")
+        found = F.when(value.startswith(MARK), number).otherwise(restore_numbers(value))
+        return F.when(wrong, F.struct(F.lit(field).alias("field"), found.alias("found")))
+
+    def outside(value: Column, codes: tuple[str, ...]) -> Column:
+        return ~F.coalesce(value.isin(*codes), F.lit(False))
+
+    top = F.col("_fields")
+    kind, own_id, gender, status = (top[name] for name in ("resourceType", "id", "gender", "status"))
+    rules = [fault("id", own_id, ~F.coalesce(own_id.rlike(r"^[A-Za-z0-9.\-]{1,64}\z"), F.lit(False)))]
+    if resource_type == "Patient":
+        rules.append(fault("gender", gender, gender.isNotNull() & outside(gender, GENDERS)))
+    elif resource_type == "Encounter":
+        rules.append(fault("status", status, outside(status, ENCOUNTER_STATUS)))
+    elif resource_type == "Observation":
+        rules.append(fault("status", status, outside(status, OBSERVATION_STATUS)))
+    elif resource_type == "Condition":
+        rules.append(fault("subject", top["subject"], top["subject"].isNull()))
+    times = {
+        "period.start": inner("period", "start"),
+        "period.end": inner("period", "end"),
+        "effectiveDateTime": top["effectiveDateTime"],
+        "onsetDateTime": top["onsetDateTime"],
+    }
+    rules += [fault(name, t, t.contains("T") & ~t.rlike(r"(Z|[+\-][0-9]{2}:[0-9]{2})\z")) for name, t in times.items()]
+    amount = inner("valueQuantity", "value")
+    rules.append(fault("valueQuantity.value", amount, ~amount.startswith(MARK)))
+    other = ~kind.eqNullSafe(F.lit(resource_type))
+    reasons = F.when(other, F.array(fault("resourceType", kind, F.lit(True)))).otherwise(F.array_compact(F.array(*rules)))
+    checked = rows.select("resource_id", "raw_json", fields.alias("_fields"))
+    faulty = checked.select(F.lit(resource_type).alias("resource_type"), "resource_id", "raw_json", reasons.alias("reasons"))
+    return faulty.filter(F.size("reasons") > 0)

@@ -35,6 +35,10 @@ class Lakehouse:
     def gold(self, name: str) -> str:
         return f"{self.root}/gold/{name}"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
     @property
     def ingestion_log(self) -> str:
         return f"{self.root}/logs/ingestion_log"

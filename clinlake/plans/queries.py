@@ -34,6 +34,7 @@ from clinlake.schemas import RESOURCE_TYPES
 from clinlake.session import configure
 from clinlake.sources import pages as page_ops
 from clinlake.sources.runlog import ingestion_runs_table as load_ingestion_runs
+from clinlake.sources.tables import table_replace, table_scan
 
 
 
@@ -697,6 +698,16 @@ def missing_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.missing_references(facts, *(current_silver(spark, tables_dir, t) for t in ("Patient", "Encounter")))
 
 
+@report
+def invalid_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every faulty field of the stored resources.  The resources themselves go
+    to the quarantine table with their reasons, for their source to correct."""
+    parts = [checks.invalid_resources(read_bronze(spark, tables_dir, t), t) for t in RESOURCE_TYPES]
+    path = lakehouse_for(spark).quarantine
+    table_replace(functools.reduce(DataFrame.unionByName, parts), path)
+    return table_scan(spark, path).select("resource_type", "resource_id", F.inline("reasons"))
+
+
 @report
 def run_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged searches against the Bronze rows that they left."""
