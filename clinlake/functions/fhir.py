@@ -170,3 +170,8 @@ def ref_parts(ref: Column) -> tuple[Column, Column]:
     """(id, reference text) of a Reference."""
     text = ref["reference"]
     return reference_id(text), text
+
+
+def states_other_type(json: Column | str, resource_type: str) -> Column:
+    """True when the resource text names another type than ``resource_type``."""
+    return F.coalesce(F.get_json_object(col_of(json), "$.resourceType") != resource_type, F.lit(False))

@@ -20,11 +20,9 @@ def clinical_instant(c: Column | str) -> Column:
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), parse_instant(text))
 
 
-def patient_timeline(encounters: DataFrame, observations: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Each patient's encounters, observations and conditions as one record:
-    position counts from 1 by time (unknown times last), kind and id.  Facts
-    without a patient are left out.  A patient with most of all facts is
-    numbered in several tasks."""
+def patient_facts(encounters: DataFrame, observations: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Encounters, observations and conditions of patients in one table.  Facts
+    without a patient are left out."""
     kinds = (
         ("encounter", encounters, "period_start", "type_code", "type_display"),
         ("observation", observations, "effective_datetime", "code", "code_display"),
@@ -41,8 +39,16 @@ def patient_timeline(encounters: DataFrame, observations: DataFrame, conditions:
         )
         for kind, facts, time, code, display in kinds
     ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def patient_timeline(encounters: DataFrame, observations: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Each patient's encounters, observations and conditions as one record:
+    position counts from 1 by time (unknown times last), kind and id.  Facts
+    without a patient are left out.  A patient with most of all facts is
+    numbered in several tasks."""
     order = [F.col("happened_at").asc_nulls_last(), F.col("kind"), F.col("fact_id")]
-    numbered = with_group_index(reduce(DataFrame.unionByName, parts), "patient_id", order, "position")
+    numbered = with_group_index(patient_facts(encounters, observations, conditions), "patient_id", order, "position")
     return numbered.select("patient_id", "position", "kind", "fact_id", "happened_at", "code", "display")
 
 

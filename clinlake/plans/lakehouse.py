@@ -39,6 +39,14 @@ class Lakehouse:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def research_release(self) -> str:
+        return f"{self.root}/release/facts"
+
+    @property
+    def record_export(self) -> str:
+        return f"{self.root}/export/records"
+
     @property
     def ingestion_log(self) -> str:
         return f"{self.root}/logs/ingestion_log"

@@ -11,6 +11,7 @@ tables write them to the lakehouse of ``lakehouse_for``.
 from __future__ import annotations
 
 import functools
+import secrets
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from clinlake.functions.digest import version_hash as digest_hash
 from clinlake.functions.digest import version_hash_concat as digest_concat
 from clinlake.functions.json_text import json_field
 from clinlake.functions.text import parse_instant
-from clinlake.operators import audit, checks, flatten, history, marts, timeline
+from clinlake.operators import audit, checks, flatten, history, marts, persons, release, timeline
 from clinlake.plans.gold import build_gold as run_gold
 from clinlake.plans.lakehouse import (
     lakehouse_for,
@@ -751,3 +752,35 @@ def run_all_resources_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         DataFrame.unionByName,
         [audit.step_counts(pages, replayed_history(spark, tables_dir, t), t) for t in RESOURCE_TYPES],
     )
+
+
+@report
+def person_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One id for every person whose records lie under several patient ids."""
+    return persons.person_index(current_silver(spark, tables_dir, "Patient"))
+
+
+@report
+def patient_record_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's current record as paged bundles, written to the export
+    table."""
+    path = lakehouse_for(spark).record_export
+    table_replace(release.patient_records(_currents(spark, tables_dir)), path)
+    return table_scan(spark, path)
+
+
+@report
+def deidentified_release(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """The clinical record without anything that identifies a patient, written
+    to the release table.
+
+    The secret behind the pseudonyms is the argument, else the session setting
+    ``clinlake.release.secret``, else one drawn at random for the session."""
+    secret = secret or spark.conf.get("clinlake.release.secret", None)
+    if not secret:
+        secret = secrets.token_hex(32)
+        spark.conf.set("clinlake.release.secret", secret)
+    patients = marts.dim_patient(current_silver(spark, tables_dir, "Patient"))
+    path = lakehouse_for(spark).research_release
+    table_replace(release.deidentified(_facts(spark, tables_dir), patients, secret), path)
+    return table_scan(spark, path)
