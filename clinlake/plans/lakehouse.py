@@ -39,6 +39,10 @@ class Lakehouse:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def cleaned_pages(self) -> str:
+        return f"{self.root}/cleaned/search_pages"
+
     @property
     def research_release(self) -> str:
         return f"{self.root}/release/facts"

@@ -32,7 +32,7 @@ from clinlake.plans.lakehouse import (
     read_run_log_lines,
 )
 from clinlake.schemas import RESOURCE_TYPES
-from clinlake.session import configure
+from clinlake.session import configure, scratch_dir
 from clinlake.sources import pages as page_ops
 from clinlake.sources.runlog import ingestion_runs_table as load_ingestion_runs
 from clinlake.sources.tables import table_replace, table_scan
@@ -784,3 +784,14 @@ def deidentified_release(spark: SparkSession, tables_dir: str, secret: str | Non
     path = lakehouse_for(spark).research_release
     table_replace(release.deidentified(_facts(spark, tables_dir), patients, secret), path)
     return table_scan(spark, path)
+
+
+@report
+def patient_erasure(spark: SparkSession, tables_dir: str, patient_ids: tuple[str, ...] = ("999999937", "1000000001")) -> DataFrame:
+    """Erase patients from every layer.  The layers without them are written to a
+    new lakehouse."""
+    from clinlake.plans.erase import erase_patients
+
+    lake = lakehouse_for(spark, scratch_dir(spark, "erased"))
+    bronze = {t: read_bronze(spark, tables_dir, t) for t in RESOURCE_TYPES}
+    return erase_patients(spark, lake, read_pages(spark, tables_dir), bronze, patient_ids)
