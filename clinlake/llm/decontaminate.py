@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm import words
-from clinlake.llm.batches import prepare_workers, stored
+from clinlake.llm.batches import stored
+from clinlake.session import prepare_workers
 
 #: Words in a window; a shorter text is one window.
 WINDOW = 13

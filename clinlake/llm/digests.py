@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from clinlake.llm.batches import prepare_workers
+from clinlake.session import prepare_workers
 
 
 def joined_digest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, separator: str) -> DataFrame:

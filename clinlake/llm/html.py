@@ -24,9 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.llm.batches import prepare_workers
 from clinlake.llm.boosting import Boosted, fit
 from clinlake.llm.words import pieces
+from clinlake.session import prepare_workers
 
 #: A tag, a comment or a declaration.  Where quotes don't pair up before its end, a tag ends at the next bracket.
 _TAG = re.compile(

@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm import words
-from clinlake.llm.batches import prepare_workers, runs, stored
+from clinlake.llm.batches import runs, stored
 from clinlake.operators.components import components
+from clinlake.session import prepare_workers
 
 U64 = np.uint64
 #: Largest chance that a pair at the threshold shares no node.

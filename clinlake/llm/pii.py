@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.llm.batches import prepare_workers
 from clinlake.llm.spans import SPANS, Span, outside
+from clinlake.session import prepare_workers
 
 KINDS = ("email", "ip", "card", "phone")
 ORDER = {kind: i for i, kind in enumerate(KINDS)}

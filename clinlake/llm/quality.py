@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm import words
-from clinlake.llm.batches import prepare_workers
+from clinlake.session import prepare_workers
 
 BITS = 18
 #: Bins for the shares of repeated and of distinct words.

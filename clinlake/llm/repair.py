@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clinlake.llm.batches import prepare_workers, stored
+from clinlake.llm.batches import stored
 from clinlake.llm.digests import joined_digest
 from clinlake.operators.ordering import with_group_index
+from clinlake.session import prepare_workers
 
 #: Turns that are searched at once.
 BLOCK = 256

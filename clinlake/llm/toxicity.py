@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm import words
-from clinlake.llm.batches import prepare_workers, stored
+from clinlake.llm.batches import stored
+from clinlake.session import prepare_workers
 
 U64 = np.uint64
 #: Lengths in bytes of the beginnings of words that count as terms.

@@ -179,3 +179,11 @@ def test_query_params_keep_repeated_names(spark):
     got = [r.m for r in spark.createDataFrame([(u,) for u in urls], "u string").select(query_params(F.col("u")).alias("m")).collect()]
     assert got[0] == {"_lastUpdated": "ge2026-06-18,lt2026-06-19", "flag": None, "a": "b=c"}
     assert got[1] == {} and got[2] == {}
+
+
+def test_landing_hands_long_pages_over_in_small_batches(spark, tmp_dir):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    landing.raw_json_landing(_pages(spark), tmp_dir)
+    long = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("bundle"))
+    sizes = long.mapInPandas(lambda batches: (b.agg(["size"]).reset_index(drop=True).set_axis(["n"], axis=1) for b in batches), "n long")
+    assert max(r.n for r in sizes.collect()) <= 10
