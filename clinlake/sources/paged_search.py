@@ -8,9 +8,8 @@ same reader talks to a live server or to recorded pages.
 Options of the ``fhir_search`` format:
 
 ``searches``   JSON list of ``{"run_id", "resource", "url"}``, one per search
-``transport``  ``recorded`` (pages stored in a Parquet table, see
-               ``RecordedPages``) or ``http``
-``recorded``   path of the recorded pages table (for ``recorded``)
+``transport``  ``recorded`` (pages stored by ``record_pages``) or ``http``
+``recorded``   folder of the recorded pages (for ``recorded``)
 ``max_pages``  page cap per search (default unlimited)
 ``attempts``   calls per page before the read fails (default 3)
 ``backoff``    seconds; attempt ``n`` waits ``backoff * n`` after failing
@@ -20,6 +19,7 @@ from __future__ import annotations
 
 import json
 import time
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -27,34 +27,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from clinlake.session import ship_package
+from clinlake.session import scratch_dir, ship_package
+from clinlake.sources.landing import filesystem_of
+from clinlake.sources.pages import read_search_pages
 
 SCHEMA = "run_id string, resource string, page_no int, api_url string, entries long, next_url string"
 
 
+#: Recorded pages that one call has to look through, on average.
+SLOT_PAGES = 32
+
+
 class PageNotFound(Exception):
     """The server has no page for a URL; paging stops there."""
 
 
+def record_pages(pages: DataFrame) -> str:
+    """Store the JSON pages so that one is found by its URL without reading the
+    others: in slots by the CRC-32 of the URL, some ``SLOT_PAGES`` in each.
+    Returns the folder."""
+    spark = pages.sparkSession
+    json_pages = pages.filter(~F.lower("page_path").endswith(".xml") & F.col("api_url").isNotNull())
+    slots = max(1, json_pages.count() // SLOT_PAGES)
+    path = f"{scratch_dir(spark, 'recorded-pages')}/{slots}"
+    placed = json_pages.select("api_url", "bundle", F.monotonically_increasing_id().alias("landed"), (F.crc32("api_url") % slots).alias("slot"))
+    placed.repartition("slot").sortWithinPartitions("slot", "landed").write.partitionBy("slot").parquet(path)
+    return path
+
+
 class RecordedPages:
     """Stand-in server answering a URL with the recorded page whose
-    ``api_url`` equals it.  Lookups scan the Parquet table with a pushed-down
-    filter on ``api_url``, reading only the ``bundle`` column."""
+    ``api_url`` equals it, from a folder of ``record_pages``.  A call reads one
+    slot, however many pages there are."""
 
     def __init__(self, path: str):
-        self.path = path
-        self._dataset = None
+        self.filesystem, self.path = filesystem_of(path)
+        self.slots = int(path.rstrip("/").rsplit("/", 1)[-1])
 
     def get(self, url: str) -> str:
         import pyarrow.dataset as ds
 
-        if self._dataset is None:
-            self._dataset = ds.dataset(self.path, format="parquet")
-        table = self._dataset.to_table(columns=["bundle", "page_path"], filter=ds.field("api_url") == url)
-        for bundle, path in zip(table.column("bundle").to_pylist(), table.column("page_path").to_pylist()):
-            if not str(path).lower().endswith(".xml"):
-                return bundle
-        raise PageNotFound(url)
+        slot = f"{self.path}/slot={zlib.crc32(url.encode('utf-8')) % self.slots}"
+        try:
+            pages = ds.dataset(slot, format="parquet", filesystem=self.filesystem)
+        except FileNotFoundError:
+            raise PageNotFound(url) from None
+        found = pages.to_table(columns=["bundle"], filter=ds.field("api_url") == url, use_threads=False)
+        if not found.num_rows:
+            raise PageNotFound(url)
+        return found["bundle"][0].as_py()
 
 
 class HttpTransport:
@@ -188,11 +209,12 @@ def first_pages(pages: DataFrame) -> DataFrame:
 def read_searches(
     spark: SparkSession, searches: list[dict], recorded: str | None = None, max_pages: int | None = None, **options: str
 ) -> DataFrame:
-    """Read the given searches, one task each."""
+    """Read the given searches, one task each.  ``recorded`` is the path of a
+    landed-pages table that stands in for the server."""
     register(spark)
     reader = spark.read.format("fhir_search").option("searches", json.dumps(searches))
     if recorded is not None:
-        reader = reader.option("transport", "recorded").option("recorded", recorded)
+        reader = reader.option("transport", "recorded").option("recorded", record_pages(read_search_pages(spark, recorded)))
     if max_pages is not None:
         reader = reader.option("max_pages", str(max_pages))
     for k, v in options.items():

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from clinlake.schemas import bronze_schema
 from clinlake.sources import landing
-from clinlake.sources.paged_search import PageNotFound, Search, fetch_with_retries, read_search, read_searches
+from clinlake.sources.paged_search import SLOT_PAGES, PageNotFound, RecordedPages, Search, fetch_with_retries, read_search, read_searches, record_pages
 from clinlake.sources.runlog import ingestion_runs_table
 from clinlake.sources.tables import bronze_append, read_appended, read_table, table_replace, table_scan
 from tests.helpers import page, pages_frame, wrap
@@ -181,6 +181,16 @@ def test_query_params_keep_repeated_names(spark):
     assert got[1] == {} and got[2] == {}
 
 
+def test_a_recorded_page_is_found_without_reading_the_others(spark):
+    urls = [f"https://server.test/r4?page={i}" for i in range(200)]
+    path = record_pages(pages_frame(spark, [page(RUN, "Observation", i, [], api_url=url) for i, url in enumerate(urls)]))
+    server = RecordedPages(path)
+    assert server.slots == 200 // SLOT_PAGES
+    assert all(json.loads(server.get(url))["resourceType"] == "Bundle" for url in urls[::20])
+    with pytest.raises(PageNotFound):
+        server.get("https://server.test/r4?page=200")
+
+
 def test_landing_hands_long_pages_over_in_small_batches(spark, tmp_dir):
     spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     landing.raw_json_landing(_pages(spark), tmp_dir)
