@@ -1,35 +1,25 @@
 """A current table per type kept up to date from a stream of Bronze rows.
 
-The stream is cleaned row by row, then aggregated by ``resource_id`` with the
-same ranking as ``latest_per_key`` (a grouped ``max`` of a struct).  The
-state store holds one best row per id; in update mode each micro-batch emits
-only the ids whose best row changed, and ``foreachBatch`` writes them as that
-batch's upsert part, replacing the part on replay.  A late row with an older
-update loses inside the aggregate, and repeats change nothing.  Reading the
-table takes, per id, the row of its newest part.
+Each micro-batch is reduced to the best row of every id, with the ranking of
+``latest_per_key``, and written as that batch's upsert part, replacing the part
+on replay.  Reading the table takes, per id, the best row of all parts: a late
+row with an older update loses there, and repeats change nothing.  So no state
+is kept between batches, and a batch costs what its own rows cost.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
-from clinlake.operators.history import clean, ranking
+from clinlake.operators.history import latest_per_key, latest_rows
 
 
-def best_row_per_key(stream: DataFrame, key: str = "resource_id") -> DataFrame:
-    """Streaming aggregation keeping the best row per key."""
-    cleaned = clean(stream, key)
-    cols = cleaned.columns
-    best = F.max(F.struct(*ranking(cleaned), F.struct(*[F.col(c) for c in cols]).alias("_row"))).alias("_best")
-    return cleaned.groupBy(F.col(key).alias("_key")).agg(best)
-
-
-def _write_part(batch: DataFrame, batch_id: int, path: str, cols: list[str]) -> None:
-    rows = batch.select(*[F.col("_best._row")[c].alias(c) for c in cols], F.lit(batch_id).cast(LongType()).alias("batch_id"))
+def _write_part(batch: DataFrame, batch_id: int, path: str) -> None:
+    rows = latest_per_key(batch).withColumn("batch_id", F.lit(batch_id).cast(LongType()))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
@@ -44,11 +34,8 @@ def start_current_upsert(
     """Stream the Bronze files under ``source_dir`` into the upsert table at
     ``path`` and stop when the available input is drained."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    cols = [f.name for f in schema.fields]
     return (
-        best_row_per_key(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: _write_part(df, batch_id, path, cols))
+        stream.writeStream.foreachBatch(lambda df, batch_id: _write_part(df, batch_id, path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -56,11 +43,9 @@ def start_current_upsert(
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType, key: str = "resource_id") -> DataFrame:
-    """The current table: per key, the row of the newest upsert part."""
+    """The current table: per key, the best row of all upsert parts."""
     try:
         parts = spark.read.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    newest = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
-    ranked = parts.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") == 1)
-    return ranked.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return latest_rows(parts.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), [key])

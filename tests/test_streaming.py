@@ -49,6 +49,7 @@ def test_stream_upsert_keeps_latest_with_late_and_repeated_rows(spark, tmp_dir):
     start_current_upsert(spark, source, schema, path, ckpt).awaitTermination()
     spark.createDataFrame(late + new, schema).coalesce(1).write.mode("append").parquet(source)
     start_current_upsert(spark, source, schema, path, ckpt).awaitTermination()
+    assert not os.path.exists(os.path.join(ckpt, "state"))
     got = {r.resource_id: r.value for r in read_current(spark, path, schema).collect()}
     assert got == {"1": "new", "2": "b", "3": "c"}
     everything = spark.createDataFrame(new + late + new, schema)
