@@ -304,6 +304,23 @@ def tagged(texts: list[str], model: Tagger) -> list[list[Span]]:
     return out
 
 
+def _both(batch: pd.Series, model: Tagger) -> Iterator[tuple[str, list[Span], list[Span]]]:
+    """Each text, the spans of the patterns, and the model's that overlap none of them."""
+    texts = [t or "" for t in batch.where(batch.notna(), "")]
+    for text, found in zip(texts, tagged(texts, model)):
+        base = patterns(text)
+        yield text, base, outside(found, base)
+
+
+def _masked(text: str, spans: list[Span]) -> str:
+    kept, at = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if end > at:
+            kept += [text[at:start], f"[{kind}]"] if start >= at else []
+            at = end
+    return "".join([*kept, text[at:]])
+
+
 def find_personal_data(docs: DataFrame, model: Tagger, text_col: str = "text", name: str = "personal") -> DataFrame:
     """Add ``name``: a struct of ``base`` (spans of the patterns) and ``all``
     (those and the model's spans that overlap none of them), each by kind in
@@ -319,32 +336,23 @@ def find_personal_data(docs: DataFrame, model: Tagger, text_col: str = "text", n
     @F.pandas_udf(f"base {SPANS}, all {SPANS}")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [t or "" for t in batch.where(batch.notna(), "")]
-            base = [patterns(t) for t in texts]
-            added = [outside(new, old) for new, old in zip(tagged(texts, shared.value), base)]
-            yield pd.DataFrame({"base": [rows(b) for b in base], "all": [rows(b + a) for b, a in zip(base, added)]})
+            found = list(_both(batch, shared.value))
+            yield pd.DataFrame({"base": [rows(b) for _, b, _ in found], "all": [rows(b + a) for _, b, a in found]})
 
     return docs.withColumn(name, scan(F.col(text_col).cast("string")))
 
 
 def mask(docs: DataFrame, model: Tagger, text_col: str = "text") -> DataFrame:
     """``docs`` with all personal data replaced by its kind in brackets; other
-    texts pass unchanged."""
+    texts pass unchanged.  Texts are searched and masked in one go, so a task
+    holds each of them once and needs one Python worker."""
+    prepare_workers(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")
-    def replace(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        out = []
-        for text, found in zip(texts, spans):
-            if found is None or not len(found):
-                out.append(text)
-                continue
-            kept, at = [], 0
-            for s in sorted(found, key=lambda s: (s["start"], -s["end"])):
-                if s["end"] > at:
-                    kept += [text[at : s["start"]], f"[{s['kind']}]"] if s["start"] >= at else []
-                    at = s["end"]
-            out.append("".join([*kept, text[at:]]))
-        return pd.Series(out)
-
-    found = find_personal_data(docs, model, text_col, "_personal")
-    return found.withColumn(text_col, replace(F.col(text_col).cast("string"), F.col("_personal.all"))).drop("_personal")
+    def replace(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            found = _both(batch, shared.value)
+            yield pd.Series([None if old is None else _masked(t, b + a) for old, (t, b, a) in zip(batch, found)], dtype=object)
+
+    return docs.withColumn(text_col, replace(F.col(text_col).cast("string")))

@@ -74,3 +74,9 @@ def test_known_secrets_and_assignments(spark):
     df = spark.createDataFrame([(t, 1) for t in cases], "text string, secrets int")
     got = {r.text: [s.kind for s in r.secrets] for r in secrets.find_secrets(df).collect()}
     assert got == cases
+
+
+def test_masking_takes_one_python_step(spark, capsys):
+    docs = spark.createDataFrame([(1, "to a.b@mail1.example.com")], "doc_id long, text string")
+    pii.mask(docs, pii.Tagger.new(1)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
