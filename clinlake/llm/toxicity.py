@@ -183,19 +183,18 @@ def fit_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     chosen = texts.join(F.broadcast(sample), "id").dropDuplicates(["id"])
     id_type = chosen.schema["id"].dataType.simpleString()
 
-    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in words.pieces(batch["text"], 1 << 20):
                 own = batch.iloc[part]
-                # Term null stands for the example itself, as some have no terms.
-                yield pd.DataFrame({"id": own["id"], "toxic": own["toxic"], "term": None, "count": 0})
                 text, term, count = term_counts(_texts(own["text"]))
-                yield pd.DataFrame({"id": own["id"].to_numpy()[text], "toxic": own["toxic"].to_numpy()[text], "term": term, "count": count})
+                cuts = np.searchsorted(text, np.arange(1, len(own)))
+                yield pd.DataFrame({"id": own["id"], "toxic": own["toxic"], "terms": np.split(term, cuts), "counts": np.split(count, cuts)})
 
-    found = stored(chosen.mapInPandas(explode, f"id {id_type}, toxic int, term long, count long"), "toxicity-examples")
-    n, toxic = found.filter("term IS NULL").agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    found = stored(chosen.mapInPandas(listed, f"id {id_type}, toxic int, terms array<long>, counts array<long>"), "toxicity-examples")
+    n, toxic = found.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     share = toxic / n if n else 0.5
-    known = found.filter("term IS NOT NULL")
+    known = found.select("toxic", F.explode("terms").alias("term"))
     telling = known.filter("false").select("term")
     if 0 < toxic < n:
         off = F.col("toxic") - share * F.col("n")
@@ -206,7 +205,17 @@ def fit_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     frequency = _frequencies(texts, terms)
     idf = np.log((1 + frequency[0]) / (1 + frequency[1:])) + 1
 
-    vectors = known.join(telling, "term").groupBy("id", "toxic").agg(F.sort_array(F.collect_list(F.struct("term", "count"))).alias("vector"))
+    held = docs.sparkSession.sparkContext.broadcast(terms)
+
+    def tell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hits = [_placed(held.value, own)[1] for own in batch["terms"]]
+            for name in ("terms", "counts"):
+                batch[name] = [own[hit] for own, hit in zip(batch[name], hits)]
+            yield batch
+
+    vectors = found.mapInPandas(tell, found.schema).filter("size(terms) > 0")
+    vectors = vectors.select("id", "toxic", F.arrays_zip(F.col("terms").alias("term"), F.col("counts").alias("count")).alias("vector"))
     same = vectors.groupBy("vector").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic"), F.min("id").alias("id"))
     entries = same.orderBy("vector").collect()
     total, harmful = (np.array([e[name] for e in entries], dtype=np.int64) for name in ("n", "toxic"))

@@ -66,3 +66,18 @@ def test_odd_rows_and_missing_labels(spark):
         assert [r["score"] for r in scored] == [score] * 5
         assert all(r["evidence"] == [] for r in scored)
     assert toxicity.score_documents(docs.filter("false"), toxicity.fit_on(docs.filter("false"), labels)).collect() == []
+
+
+def test_fitting_stores_one_row_per_example(spark, monkeypatch):
+    rows, sizes = examples(random.Random(4), 200), {}
+    keep = toxicity.stored
+
+    def stored(df, purpose):
+        kept = keep(df, purpose)
+        sizes[purpose] = kept.count()
+        return kept
+
+    monkeypatch.setattr(toxicity, "stored", stored)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert len(toxicity.fit_on(docs, docs).terms)
+    assert sizes["toxicity-examples"] == 200
