@@ -66,12 +66,14 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     keyed = batch.withColumn("landing_key", landing_key()).withColumn("_rank", F.row_number().over(latest)).filter("_rank = 1").drop("_rank")
     index = keyed.select(*INDEX_COLUMNS, "bundle", F.lit(batch_id).cast(LongType()).alias("batch_id"))
     index.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(index_path)
-    new = keyed.join(_seen_landings(spark, index_path, batch_id), LANDING, "left_anti")
-    # The batch's entries feed four projections; keep them for this batch only.
-    entries = bundle_entries(new, deduped=True).withColumn("raw_json", F.col("resource_json")).persist()
+    # What was stored is read back, so the source is read and its pages are ranked once.
+    stored = spark.read.schema(index.schema).parquet(index_path).filter(F.col("batch_id") == batch_id).drop("batch_id")
+    new = stored.join(_seen_landings(spark, index_path, batch_id), LANDING, "left_anti")
+    # The batch's entries feed four projections; keep them for this batch only, each text once.
+    entries = bundle_entries(new, deduped=True).select(*LANDING, "resource_json").persist()
     try:
         for t in RESOURCE_TYPES:
-            flat = flatten.flatten_resources(entries, t, keep=("raw_json", *LANDING))
+            flat = flatten.flatten_resources(entries.withColumn("raw_json", F.col("resource_json")), t, keep=("raw_json", *LANDING))
             (
                 flat.withColumn("batch_id", F.lit(batch_id).cast(LongType()))
                 .write.mode("overwrite")

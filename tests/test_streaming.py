@@ -2,7 +2,7 @@ import os
 
 from clinlake.operators import flatten, history
 from clinlake.schemas import bronze_schema
-from clinlake.streaming.bronze_ingest import start_bronze_ingest, streamed_bronze
+from clinlake.streaming.bronze_ingest import process_batch, start_bronze_ingest, streamed_bronze
 from clinlake.streaming.current_upsert import read_current, start_current_upsert
 from tests.helpers import page, pages_frame, wrap
 
@@ -77,3 +77,20 @@ def test_pages_are_told_apart_by_search_and_number(spark, tmp_dir):
         pages_frame(spark, part).coalesce(1).write.mode("append").parquet(source)
     start_bronze_ingest(spark, source, out, ckpt).awaitTermination()
     assert sorted(map(tuple, streamed_bronze(spark, out, "Observation").collect())) == sorted(map(tuple, rows))
+
+
+def test_a_batch_keeps_each_resource_text_once(spark, tmp_dir, monkeypatch):
+    """What a batch keeps in memory has one text per entry, and none that no table needs."""
+    kept = []
+    frame = type(spark.range(1))
+    persist = frame.persist
+
+    def noted(self, *args):
+        kept.append(self.columns)
+        return persist(self, *args)
+
+    monkeypatch.setattr(frame, "persist", noted)
+    pages = pages_frame(spark, [page(RUN, "Observation", 0, [obs(1, 1), obs(2, 2)])])
+    process_batch(pages, 0, tmp_dir)
+    assert kept == [["run_id", "resource", "page_no", "landing_key", "resource_json"]]
+    assert streamed_bronze(spark, tmp_dir, "Observation").count() == 2
